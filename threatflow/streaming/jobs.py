@@ -10,6 +10,8 @@ path named by the batch id, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -284,13 +286,18 @@ def start_windowed_ip_counts(
     watermark (latest event time minus `delay`) passes its end; events later
     than that are dropped.  Event time is the producer's wall clock at
     `utc_offset_hours`, as an instant."""
-    parsed = _parsed_stream(spark, source, fields=["time", "ipaddress"], with_key=False)
-    timed = parsed.select("ipaddress", event_instant("time", utc_offset_hours).alias("event_time")).where(
-        F.col("event_time").isNotNull()
-    )
+    # One watermark per query: landed copies share their event time, so they
+    # are dropped within the event-time watermark instead of the source's.
+    raw = read_topic_stream(spark, replace(source, dedupe_delay=None))
+    parsed = events.parse_events(raw, fields=["time", "ipaddress"], with_key=False)
+    timed = parsed.select(
+        "topic", "partition", "offset", "ipaddress", event_instant("time", utc_offset_hours).alias("event_time")
+    ).where(F.col("event_time").isNotNull())
+    timed = timed.withWatermark("event_time", delay)
+    if source.dedupe_delay and not source.is_kafka:
+        timed = timed.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     counts = (
-        timed.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", window), "ipaddress")
+        timed.groupBy(F.window("event_time", window), "ipaddress")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "ipaddress", "count")
     )

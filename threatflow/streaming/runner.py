@@ -34,27 +34,22 @@ def for_each_batch(
     return with_trigger(writer, trigger).start()
 
 
-def run_queries(queries: Sequence[StreamingQuery], timeout: float | None = None) -> None:
+def run_queries(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait for all queries; when any fails, stop the others and raise.
 
     Awaiting queries one after another would hide a failure of a later query
-    while an earlier one keeps running.
+    while an earlier one keeps running, so every query is checked on each poll.
     """
-    if not queries:
-        return
-    spark = SparkSession.getActiveSession()
     active = list(queries)
     try:
         while active:
-            spark.streams.awaitAnyTermination(timeout)
             for q in list(active):
                 if not q.isActive:
                     active.remove(q)
                     if q.exception() is not None:
                         raise q.exception()
-            spark.streams.resetTerminated()
-            if timeout is not None:
-                break
+            if active:
+                active[0].awaitTermination(poll_seconds)
     except BaseException:
         for q in queries:
             if q.isActive:
