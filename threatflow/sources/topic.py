@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from threatflow.schema import DEFAULT_TOPIC, ENVELOPE, ENVELOPE_COLUMNS, IDENTITY
 
 
+_READ_AT = "_read_at"
+
+
 @dataclass(frozen=True)
 class TopicSource:
     """Where a topic's records come from.
@@ -27,9 +30,10 @@ class TopicSource:
     * ``max_files_per_trigger`` / ``max_offsets_per_trigger``: rate limits for
       streams over files or Kafka.
     * ``dedupe_delay``: landed folders may hold a record twice (same
-      identity).  Streams drop such copies with a watermark on the transport
-      time of this width; Kafka never delivers an offset twice, so it is
-      skipped there.  Batch reads drop copies exactly.
+      identity).  Streams drop a copy read within this much processing time
+      of the first (state is kept that long per identity); Kafka never
+      delivers an offset twice, so it is skipped there.  Batch reads drop
+      copies exactly.
     """
 
     path: str | None = None
@@ -118,7 +122,15 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
     df = reader.parquet(_stream_path(source.path)).where(F.col("topic") == F.lit(source.topic))
     if source.dedupe_delay:
-        df = df.withWatermark("timestamp", source.dedupe_delay).dropDuplicatesWithinWatermark(IDENTITY)
+        # Copies are matched within a window of read time, which only grows:
+        # a watermark on transport time would drop real records that land
+        # late, while this one never drops anything but a repeated identity.
+        df = (
+            df.withColumn(_READ_AT, F.current_timestamp())
+            .withWatermark(_READ_AT, source.dedupe_delay)
+            .dropDuplicatesWithinWatermark(IDENTITY)
+            .drop(_READ_AT)
+        )
     return df
 
 
