@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import reference as ref
+from threatflow.operators import stats
 from threatflow.plans import batch
 
 UTC = dt.timezone.utc
@@ -200,6 +201,11 @@ def test_sessions(spark, odd_dir, recs):
     }
     got = _rows(batch.ip_activity_sessions(spark, odd_dir), ["ipaddress", "session_start"])
     _check(got, exp, ["session_end", "events", "max_score"])
+    # Small buckets make most sessions cross bucket boundaries.
+    ev = batch.topic_events(spark, odd_dir, fields=["time", "ipaddress", "score"])
+    for minutes in (1, 7):
+        got = _rows(stats.activity_sessions(ev, 30.0, bucket_minutes=minutes), ["ipaddress", "session_start"])
+        _check(got, exp, ["session_end", "events", "max_score"])
 
 
 def test_payload_spread_and_hashes(spark, odd_dir, recs):

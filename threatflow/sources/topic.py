@@ -96,7 +96,18 @@ def read_log(spark: SparkSession, source: TopicSource) -> DataFrame:
     if source.is_kafka:
         df = spark.read.format("kafka").options(**kafka_options(source, False)).load()
         return df.select(*ENVELOPE_COLUMNS)
-    return _landed_reader(spark, False).parquet(source.path)
+    return spread_scan(_landed_reader(spark, False).parquet(source.path))
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions
+    than cores (a Parquet row group is never split, so a small log of one big
+    row group would otherwise be parsed by one task).  Large logs already give
+    more partitions than cores and are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_topic(spark: SparkSession, source: TopicSource, distinct: bool = False) -> DataFrame:
@@ -137,9 +148,13 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record identity (topic, partition, offset).
 
-    Landed copies of a record are identical, so any copy will do.  Apply after
-    projecting to the columns a job needs: the shuffle then moves only those.
+    Landed copies of a record are identical rows, and every column a job
+    derives from a record is a function of it, so whole-row ``distinct`` keeps
+    exactly one row per identity.  It plans as a hash aggregate without
+    buffers, where dropping by identity alone would keep `first()` of every
+    text column in a sort-based aggregate.  Apply after projecting to the
+    columns a job needs: the shuffle then moves only those.
     """
     if df.isStreaming:
         return df
-    return df.dropDuplicates(IDENTITY)
+    return df.distinct()
