@@ -326,3 +326,80 @@ def test_quantiles_within_rank_tolerance(spark, odd_dir, recs):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, s in enumerate(scores) if s == got[(k,)][col]]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
+
+
+def test_field_inventory(spark, odd_dir):
+    import json
+
+    def strict(text):
+        def no_dupes(pairs):
+            keys = [k for k, _ in pairs]
+            if len(keys) != len(set(keys)):
+                raise ValueError("repeated field")
+            return dict(pairs)
+
+        def no_nan(token):
+            raise ValueError(token)
+
+        try:
+            return json.loads(text, object_pairs_hook=no_dupes, parse_constant=no_nan)
+        except ValueError:
+            return None
+
+    def kind(v):
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, (int, float)):
+            return "number"
+        return {str: "string", list: "array", dict: "object"}[type(v)]
+
+    exp = collections.defaultdict(lambda: [0, set()])
+    for r in ref.records(f"{odd_dir}/topic_log.parquet"):
+        text = ref.decode(r["value"])
+        doc = strict(text) if text is not None else None
+        if isinstance(doc, dict):
+            for k, v in doc.items():
+                exp[k][0] += 1
+                exp[k][1].add(kind(v))
+    got = _rows(batch.document_field_inventory(spark, odd_dir), ["field"])
+    assert {k[0]: (v["records"], v["types"]) for k, v in got.items()} == {
+        k: (n, sorted(t)) for k, (n, t) in exp.items()
+    }
+
+
+def test_daily_profile_and_distinct_estimate(spark, odd_dir, small_dir, recs):
+    per = collections.defaultdict(list)
+    for r in recs:
+        if r["ipaddress"] is not None:
+            per[(r["ipaddress"], r["timestamp"].astimezone(UTC).date())].append(r["score"])
+    got = _rows(batch.ip_daily_profile(spark, odd_dir), ["ipaddress", "day"])
+    _check(
+        got,
+        {k: {"events": len(v), "high_events": sum(_high(s) for s in v), "avg_score": _mean(v)} for k, v in per.items()},
+        ["events", "high_events", "avg_score"],
+    )
+    for folder, rows in ((odd_dir, recs), (small_dir, ref.parsed_records(f"{small_dir}/topic_log.parquet"))):
+        exact = collections.defaultdict(set)
+        for r in rows:
+            if r["ipaddress"] is not None:
+                exact[r["timestamp"].astimezone(UTC).date()].add(r["ipaddress"])
+        for (day,), g in _rows(batch.approx_distinct_ips_daily(spark, folder), ["day"]).items():
+            n = len(exact[day])
+            if n < 100:
+                assert g["approx_ips"] == n
+            else:
+                assert abs(g["approx_ips"] - n) <= 0.05 * n
+
+
+def test_log_lines_replace_invalid_utf8(spark, odd_dir):
+    lines = {(r["topic"], r["partition"], r["offset"]): r["line"] for r in batch.consumer_log_lines(spark, odd_dir).collect()}
+    bad = 0
+    for r in ref.records(f"{odd_dir}/topic_log.parquet"):
+        k = (r["topic"], r["partition"], r["offset"])
+        key = "null" if r["key"] is None else r["key"].decode("utf-8", "replace")
+        value = "null" if r["value"] is None else r["value"].decode("utf-8", "replace")
+        bad += r["value"] is not None and ref.decode(r["value"]) is None
+        assert lines[k] == f"{k[0]}:{k[1]}:{k[2]}: key={key} value={value}", k
+    assert bad > 0
