@@ -52,17 +52,21 @@ def topic_events(
     kind: str | None = None,
     objects_only: bool = False,
     with_wire_time: bool = False,
+    columns: Sequence[str] = ("timestamp", "key", events.VALID),
 ) -> DataFrame:
     """Parsed events of a topic, one row per record identity.
 
-    Columns: identity, timestamp, key (text), `is_object`, optionally
-    `wire_time`, and the requested event fields.
+    Columns: identity, the record `columns` asked for (any of `timestamp`,
+    `key` as text, `is_object`), `wire_time` when asked, and the requested
+    event fields.  Landed copies are dropped after this projection, so the
+    shuffle carries only these columns.
     """
     records = events.filter_kind(read_topic(spark, landed_topic(tables_dir, topic)), kind)
     parsed = events.parse_events(records, fields=fields, with_validity=True, with_wire_time=with_wire_time)
     if objects_only:
         parsed = parsed.where(F.col(events.VALID))
-    return distinct_records(parsed)
+    wanted = ["topic", "partition", "offset", *columns, *(["wire_time"] if with_wire_time else []), *fields]
+    return distinct_records(parsed.select(*dict.fromkeys(wanted)))
 
 
 def topic_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -76,7 +80,7 @@ def topic_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
 def parse_events_full(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Typed parse of every record into the nine event fields, with identity,
     key text and transport time; bad values give null fields."""
-    ev = topic_events(spark, tables_dir, topic)
+    ev = topic_events(spark, tables_dir, topic, columns=("timestamp", "key"))
     return ev.select("topic", "partition", "offset", "timestamp", "key", *EVENT_FIELDS)
 
 
@@ -112,7 +116,7 @@ def event_marks(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = HIGH_SCORE_THRESHOLD
 ) -> DataFrame:
     """Severity colour and a hit/clear mark per rule flag for every record."""
-    ev = topic_events(spark, tables_dir, topic, fields=["score", *["rbd_xss", "rbd_sqli", "rbd_unknown"]])
+    ev = topic_events(spark, tables_dir, topic, fields=["score", "rbd_xss", "rbd_sqli", "rbd_unknown"], columns=())
     return monitor.event_marks(ev, threshold)
 
 
@@ -124,7 +128,7 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, topic: str = DE
 
 def verify_payload_hash(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Hash check of every event object against its origin payload."""
-    ev = topic_events(spark, tables_dir, topic, fields=["origin_payload", "hash"], objects_only=True)
+    ev = topic_events(spark, tables_dir, topic, fields=["origin_payload", "hash"], objects_only=True, columns=())
     return quality.verify_payload_hash(ev)
 
 
@@ -136,7 +140,7 @@ def late_events(
     utc_offset_hours: float = PRODUCER_UTC_OFFSET_HOURS,
 ) -> DataFrame:
     """Events that reached the log well after their own event time."""
-    ev = topic_events(spark, tables_dir, topic, fields=["time"])
+    ev = topic_events(spark, tables_dir, topic, fields=["time"], columns=("timestamp",))
     return quality.late_events(ev, min_delay_seconds, utc_offset_hours)
 
 
@@ -145,23 +149,23 @@ def late_events(
 
 def ip_profile(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, key: str = PREDICTION_KIND) -> DataFrame:
     """Per known address of one kind: count and mean usable score."""
-    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], kind=key)
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], kind=key, columns=())
     return profiles.ip_profile(ev)
 
 
 def ip_counts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records per address over every kind, null address as its own group."""
-    return profiles.ip_counts(topic_events(spark, tables_dir, topic, fields=["ipaddress"]))
+    return profiles.ip_counts(topic_events(spark, tables_dir, topic, fields=["ipaddress"], columns=()))
 
 
 def ip_avg_scores(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Mean score per address over every kind (NaN propagates)."""
-    return profiles.ip_avg_scores(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"]))
+    return profiles.ip_avg_scores(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=()))
 
 
 def ip_stats(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Count and mean score per address over every kind, null address kept."""
-    return profiles.ip_stats(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"]))
+    return profiles.ip_stats(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=()))
 
 
 def top_ips(
@@ -173,12 +177,12 @@ def top_ips(
 
 def ip_profile_by_kind(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The profile of every record kind in one pass."""
-    return profiles.ip_profile_by_kind(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"]))
+    return profiles.ip_profile_by_kind(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=("key",)))
 
 
 def ip_rule_hits(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per known address: events and true flags per rule."""
-    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "rbd_xss", "rbd_sqli", "rbd_unknown"])
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "rbd_xss", "rbd_sqli", "rbd_unknown"], columns=())
     return profiles.ip_rule_hits(ev)
 
 
@@ -186,7 +190,7 @@ def high_severity_by_ip(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = HIGH_SCORE_THRESHOLD
 ) -> DataFrame:
     """Per known address: events, high-severity events and their share."""
-    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"])
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=())
     return profiles.high_severity_by_ip(ev, threshold)
 
 
@@ -194,19 +198,19 @@ def ip_daily_profile(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = HIGH_SCORE_THRESHOLD
 ) -> DataFrame:
     """Per known address and UTC day: events, high events and mean score."""
-    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"])
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=("timestamp",))
     return profiles.ip_daily_profile(ev, threshold)
 
 
 def merge_ip_profiles(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The stored per-address state upserted with the events of the log."""
-    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"])
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=("timestamp",))
     return profiles.merge_ip_profiles(read_table(spark, tables_dir, IP_PROFILE_STATE), ev)
 
 
 def new_addresses(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Active addresses the stored state has never seen."""
-    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress"])
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress"], columns=("timestamp",))
     return profiles.new_addresses(ev, read_table(spark, tables_dir, IP_PROFILE_STATE))
 
 
@@ -214,7 +218,7 @@ def latest_event_per_ip(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = HIGH_SCORE_THRESHOLD
 ) -> DataFrame:
     """Each known address's most recently arrived event."""
-    ev = topic_events(spark, tables_dir, topic, fields=["time", "ipaddress", "score"])
+    ev = topic_events(spark, tables_dir, topic, fields=["time", "ipaddress", "score"], columns=("timestamp",))
     return monitor.latest_event_per_ip(ev, threshold=threshold)
 
 
@@ -225,7 +229,7 @@ def plot_last_events(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, key: str = THREAT_KIND, n: int = PLOT_EVENTS
 ) -> DataFrame:
     """The latest `n` event objects of one kind with the plot's labels."""
-    ev = topic_events(spark, tables_dir, topic, kind=key, objects_only=True)
+    ev = topic_events(spark, tables_dir, topic, kind=key, objects_only=True, columns=("timestamp",))
     return monitor.plot_last_events(ev, n)
 
 
@@ -233,7 +237,7 @@ def dashboard_chart_points(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, n: int = CHART_POINTS
 ) -> DataFrame:
     """The latest `n` score points of any kind for the live chart."""
-    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], with_wire_time=True)
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], with_wire_time=True, columns=("timestamp",))
     return monitor.chart_points(ev, n)
 
 
@@ -241,7 +245,7 @@ def dashboard_event_table(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = HIGH_SCORE_THRESHOLD
 ) -> DataFrame:
     """Every event newest first with position and severity colour."""
-    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score", "hash"], with_wire_time=True)
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score", "hash"], with_wire_time=True, columns=("timestamp",))
     return monitor.event_table(ev.select(*ARRIVAL_ORDER, "topic", "wire_time", "ipaddress", "score", "hash"),
                                threshold=threshold)
 
@@ -270,43 +274,43 @@ def first_per_batch(
 
 def score_histogram(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Events per kind and score bucket of width ten."""
-    return stats.score_histogram(topic_events(spark, tables_dir, topic, fields=["score"], objects_only=True))
+    return stats.score_histogram(topic_events(spark, tables_dir, topic, fields=["score"], objects_only=True, columns=("key",)))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Approximate median, 90th and 99th percentile of scores per kind."""
-    return stats.approx_score_quantiles(topic_events(spark, tables_dir, topic, fields=["score"], objects_only=True))
+    return stats.approx_score_quantiles(topic_events(spark, tables_dir, topic, fields=["score"], objects_only=True, columns=("key",)))
 
 
 def approx_distinct_ips_daily(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Events and approximate distinct addresses per UTC day."""
-    return stats.approx_distinct_ips_daily(topic_events(spark, tables_dir, topic, fields=["ipaddress"]))
+    return stats.approx_distinct_ips_daily(topic_events(spark, tables_dir, topic, fields=["ipaddress"], columns=("timestamp",)))
 
 
 def flag_combinations(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Events and mean score per combination of the three rule flags."""
     ev = topic_events(
-        spark, tables_dir, topic, fields=["score", "rbd_xss", "rbd_sqli", "rbd_unknown"], objects_only=True
+        spark, tables_dir, topic, fields=["score", "rbd_xss", "rbd_sqli", "rbd_unknown"], objects_only=True, columns=()
     )
     return stats.flag_combinations(ev)
 
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per kind: events and hits per rule flag."""
-    ev = topic_events(spark, tables_dir, topic, fields=["rbd_xss", "rbd_sqli", "rbd_unknown"], objects_only=True)
+    ev = topic_events(spark, tables_dir, topic, fields=["rbd_xss", "rbd_sqli", "rbd_unknown"], objects_only=True, columns=("key",))
     return stats.rule_hit_counts(ev)
 
 
 def payload_spread(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, min_ips: int = 2) -> DataFrame:
     """Payload hashes sent from several addresses."""
-    return stats.payload_spread(topic_events(spark, tables_dir, topic, fields=["ipaddress", "hash"]), min_ips)
+    return stats.payload_spread(topic_events(spark, tables_dir, topic, fields=["ipaddress", "hash"], columns=("timestamp",)), min_ips)
 
 
 def ip_activity_sessions(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, gap_minutes: float = 30.0
 ) -> DataFrame:
     """Per address, bursts of events less than `gap_minutes` apart."""
-    ev = topic_events(spark, tables_dir, topic, fields=["time", "ipaddress", "score"])
+    ev = topic_events(spark, tables_dir, topic, fields=["time", "ipaddress", "score"], columns=())
     return stats.activity_sessions(ev, gap_minutes)
 
 
@@ -314,13 +318,13 @@ def hourly_threat_summary(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = HIGH_SCORE_THRESHOLD
 ) -> DataFrame:
     """Per event-time hour: events, high events, distinct addresses, mean score."""
-    ev = topic_events(spark, tables_dir, topic, fields=["time", "ipaddress", "score"])
+    ev = topic_events(spark, tables_dir, topic, fields=["time", "ipaddress", "score"], columns=())
     return stats.hourly_threat_summary(ev, threshold)
 
 
 def address_forms(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Distinct address texts with their form and event counts."""
-    return quality.address_forms(topic_events(spark, tables_dir, topic, fields=["ipaddress"]))
+    return quality.address_forms(topic_events(spark, tables_dir, topic, fields=["ipaddress"], columns=()))
 
 
 def document_field_inventory(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -29,6 +29,8 @@ class TopicSource:
     * ``topic``: the topic to read; landed folders may hold several topics.
     * ``max_files_per_trigger`` / ``max_offsets_per_trigger``: rate limits for
       streams over files or Kafka.
+    * ``min_partitions``: Kafka only; split topic partitions into at least
+      this many Spark tasks (set it to the cluster's core count).
     * ``dedupe_delay``: landed folders may hold a record twice (same
       identity).  Streams drop a copy read within this much processing time
       of the first (state is kept that long per identity); Kafka never
@@ -42,6 +44,7 @@ class TopicSource:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     dedupe_delay: str | None = "1 day"
+    min_partitions: int | None = None
     kafka_options: dict = field(default_factory=dict)
 
     @property
@@ -60,6 +63,10 @@ def kafka_options(source: TopicSource, streaming: bool) -> dict[str, str]:
         "subscribe": source.topic,
         "startingOffsets": "earliest",
     }
+    if source.min_partitions:
+        # A key-hash partitioner puts each record kind on one topic partition;
+        # splitting big partitions into several tasks spreads the hot one.
+        opts["minPartitions"] = str(source.min_partitions)
     if not streaming:
         opts["endingOffsets"] = "latest"
     if streaming and source.max_offsets_per_trigger:
