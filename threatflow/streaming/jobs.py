@@ -382,3 +382,44 @@ __all__ = [
     "start_threat_csv_export",
     "start_windowed_ip_counts",
 ]
+
+
+def start_tail_topic(
+    spark: SparkSession,
+    source: TopicSource,
+    out: str,
+    checkpoint: str,
+    positions: str,
+    start=None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Stream only the records published after the consumer first started.
+
+    Kafka starts at the latest offsets and keeps its position in the
+    checkpoint.  On a landed folder the start position of every partition
+    (one past the largest offset published at or before `start`, default now;
+    the earliest record when none was) is saved to `positions` at the first
+    start and reused on every restart.  Partitions that appear later are read
+    from their first record.
+    """
+    from threatflow.sinks.topic import _exists
+    from threatflow.sources.topic import read_log
+
+    if source.is_kafka:
+        tail = replace(source, kafka_options={**source.kafka_options, "startingOffsets": "latest"})
+        return _append(read_topic_stream(spark, tail), out, checkpoint, trigger)
+    if not _exists(spark, f"{positions}/_SUCCESS"):
+        s = F.current_timestamp() if start is None else F.lit(start).cast("timestamp")
+        log = read_log(spark, source).where(F.col("topic") == source.topic)
+        log.groupBy("topic", "partition").agg(
+            F.coalesce(F.max(F.when(F.col("timestamp") <= s, F.col("offset"))) + 1, F.min("offset")).alias(
+                "start_offset"
+            )
+        ).write.mode("overwrite").parquet(positions)
+    # One row per topic partition: bounded by the partition count.
+    starts = F.broadcast(spark.read.parquet(positions))
+    stream = read_topic_stream(spark, source).join(starts, ["topic", "partition"], "left")
+    tailed = stream.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop(
+        "start_offset"
+    )
+    return _append(tailed, out, checkpoint, trigger)
