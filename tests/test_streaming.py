@@ -15,7 +15,7 @@ from threatflow.plans import batch
 from threatflow.sinks.csv import read_csv
 from threatflow.sources import TopicSource
 from threatflow.streaming import jobs
-from threatflow.streaming.runner import latest_snapshot, run_queries
+from threatflow.streaming.runner import latest_snapshot, read_delta_table, run_queries
 
 ONCE = {"availableNow": True}
 
@@ -140,4 +140,43 @@ def test_landed_copies_are_dropped_by_the_stream(spark, scratch):
     pq.write_table(pa.Table.from_pylist([dict(zip(ENVELOPE.names, r)) for r in rows], schema), f"{folder}/x.parquet")
     w = f"{scratch}/copies-out-{uuid.uuid4().hex[:8]}"
     run_queries([jobs.start_persist_ip_stats(spark, TopicSource(path=folder), f"{w}/out", f"{w}/ckpt", ONCE)])
-    assert latest_snapshot(spark, f"{w}/out").collect()[0]["count"] == 3
+    assert read_delta_table(spark, f"{w}/out", ["ipaddress"]).collect()[0]["count"] == 3
+
+
+def test_change_log_tables_equal_batch(spark, odd_dir, scratch):
+    folder = f"{scratch}/landed3-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    table = pq.read_table(f"{odd_dir}/topic_log.parquet")
+    third = table.num_rows // 3
+    for i in range(2):
+        pq.write_table(table.slice(i * third, third), f"{folder}/p{i}.parquet")
+    src = TopicSource(path=folder, max_files_per_trigger=1)
+    w = f"{scratch}/changes-{uuid.uuid4().hex[:8]}"
+    starts = {
+        "stats": jobs.start_persist_ip_stats,
+        "hourly": jobs.start_hourly_partials,
+        "latest": jobs.start_latest_event_per_ip,
+    }
+    for name, start in starts.items():
+        run_queries([start(spark, src, f"{w}/{name}", f"{w}/ckpt-{name}", trigger=ONCE)])
+    pq.write_table(table.slice(2 * third), f"{folder}/p2.parquet")
+    for name, start in starts.items():
+        run_queries([start(spark, src, f"{w}/{name}", f"{w}/ckpt-{name}", trigger=ONCE)])
+    from threatflow.operators.stats import rollup_hourly_partials
+
+    stats_rows = _key(read_delta_table(spark, f"{w}/stats", ["ipaddress"]).collect(), ["ipaddress"])
+    exp = _key(batch.ip_stats(spark, odd_dir).collect(), ["ipaddress"])
+    assert set(stats_rows) == set(exp)
+    for k, e in exp.items():
+        assert stats_rows[k]["count"] == e["count"]
+        assert (stats_rows[k]["avg_score"] is None and e["avg_score"] is None) or _eq(stats_rows[k]["avg_score"], e["avg_score"])
+    hourly = _key(rollup_hourly_partials(read_delta_table(spark, f"{w}/hourly", ["window_start", "ipaddress"])).collect(), ["window_start"])
+    exp_h = _key(batch.hourly_threat_summary(spark, odd_dir).collect(), ["window_start"])
+    assert set(hourly) == set(exp_h)
+    for k, e in exp_h.items():
+        assert (hourly[k]["events"], hourly[k]["high_events"], hourly[k]["distinct_ips"]) == (
+            e["events"], e["high_events"], e["distinct_ips"])
+    latest = _key(read_delta_table(spark, f"{w}/latest", ["ipaddress"]).collect(), ["ipaddress"])
+    exp_l = _key(batch.latest_event_per_ip(spark, odd_dir).collect(), ["ipaddress"])
+    assert {k: (v["partition"], v["offset"]) for k, v in latest.items()} == {
+        k: (v["partition"], v["offset"]) for k, v in exp_l.items()}

@@ -27,7 +27,7 @@ from threatflow.session import work_folder
 from threatflow.sinks.csv import read_csv
 from threatflow.sources import landed_topic
 from threatflow.streaming import jobs
-from threatflow.streaming.runner import latest_snapshot, run_queries
+from threatflow.streaming.runner import latest_snapshot, read_delta_table, run_queries
 
 ONCE = {"availableNow": True}
 
@@ -66,7 +66,7 @@ def persist_ip_stats(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_
     """The durable per-address count and mean score table after the stream."""
     w = work_folder(spark, "persist-ip-stats")
     _run(jobs.start_persist_ip_stats(spark, landed_topic(tables_dir, topic), f"{w}/out", f"{w}/ckpt", ONCE))
-    return latest_snapshot(spark, f"{w}/out")
+    return read_delta_table(spark, f"{w}/out", ["ipaddress"])
 
 
 def hourly_threat_summary(
@@ -75,14 +75,14 @@ def hourly_threat_summary(
     """Hourly event-time summary from the streamed per-(hour, address) table."""
     w = work_folder(spark, "hourly-threat-summary")
     _run(jobs.start_hourly_partials(spark, landed_topic(tables_dir, topic), f"{w}/out", f"{w}/ckpt", threshold, ONCE))
-    return stats.rollup_hourly_partials(latest_snapshot(spark, f"{w}/out"))
+    return stats.rollup_hourly_partials(read_delta_table(spark, f"{w}/out", ["window_start", "ipaddress"]))
 
 
 def latest_event_per_ip(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each known address's last-arrived event, as kept current by the stream."""
     w = work_folder(spark, "latest-event-per-ip")
     _run(jobs.start_latest_event_per_ip(spark, landed_topic(tables_dir, topic), f"{w}/out", f"{w}/ckpt", ONCE))
-    return latest_snapshot(spark, f"{w}/out")
+    return read_delta_table(spark, f"{w}/out", ["ipaddress"])
 
 
 def document_archiver(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -126,24 +126,14 @@ def start_prediction_ip_profile(
 # ------------------------------------------------------------ upserted tables
 
 
-def versioned_upsert(out: str, keys: list[str], merge=None):
-    """foreachBatch writer keeping a table as versions `out/batch_id=N`.
-
-    Version N is version N-1 with the batch's rows replacing those of equal
-    keys (null keys match null).  It is derived only from version N-1 and the
-    batch, so replaying batch N rewrites the same version.
-    """
+def write_changes(out: str):
+    """foreachBatch writer for an aggregate in update mode: the batch's changed
+    rows (their new totals) go to `out/batch_id=N`, overwriting a replay of
+    the same batch.  Each batch writes only what changed, whatever the size of
+    the table; ``runner.read_delta_table`` gives the current rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _previous_version(spark, out, batch_id)
-        if prev is None:
-            merged = batch
-        else:
-            cond = [prev[k].eqNullSafe(batch[k]) for k in keys]
-            kept = prev.join(batch.select(*keys), cond, "left_anti")
-            merged = kept.unionByName(batch) if merge is None else merge(prev, batch)
-        merged.write.mode("overwrite").parquet(snapshot_path(out, batch_id))
+        batch.write.mode("overwrite").parquet(snapshot_path(out, batch_id))
 
     return write
 
@@ -170,11 +160,12 @@ def start_persist_ip_stats(
     spark: SparkSession, source: TopicSource, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """All-history count and mean score per address (null address kept) as a
-    durable table, upserted after every batch from the changed rows only
-    (update mode), so each batch writes what changed plus the carried table."""
+    durable table: every batch writes the changed addresses' new totals
+    (update mode); ``runner.read_delta_table(spark, out, ["ipaddress"])``
+    reads the current table."""
     parsed = _parsed_stream(spark, source, fields=["ipaddress", "score"], with_key=False)
     agg = profiles.ip_stats(parsed)
-    return for_each_batch(agg, versioned_upsert(out, ["ipaddress"]), checkpoint, trigger, "update")
+    return for_each_batch(agg, write_changes(out), checkpoint, trigger, "update")
 
 
 def start_hourly_partials(
@@ -185,13 +176,14 @@ def start_hourly_partials(
     threshold: float = HIGH_SCORE_THRESHOLD,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per event-time hour and address: events, high events and score sums,
-    upserted after every batch.  No watermark: late records still count.
+    """Per event-time hour and address: events, high events and score sums;
+    every batch writes the changed (hour, address) rows.  No watermark: late
+    records still count.
     ``stats.rollup_hourly_partials`` turns the table into the hourly summary
     (distinct addresses are exact because the table is keyed by address)."""
     parsed = _parsed_stream(spark, source, fields=["time", "ipaddress", "score"], with_key=False)
     partial = stats.hourly_ip_partials(parsed, threshold)
-    return for_each_batch(partial, versioned_upsert(out, ["window_start", "ipaddress"]), checkpoint, trigger, "update")
+    return for_each_batch(partial, write_changes(out), checkpoint, trigger, "update")
 
 
 def start_latest_event_per_ip(
@@ -200,7 +192,7 @@ def start_latest_event_per_ip(
     """Each known address's last-arrived event, kept current per batch."""
     parsed = _parsed_stream(spark, source, fields=["time", "ipaddress", "score"], with_key=False)
     latest = monitor.latest_event_per_ip(parsed)
-    return for_each_batch(latest, versioned_upsert(out, ["ipaddress"]), checkpoint, trigger, "update")
+    return for_each_batch(latest, write_changes(out), checkpoint, trigger, "update")
 
 
 # ------------------------------------------------------------ append-only tables

@@ -72,3 +72,18 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     df = spark.read.parquet(out)
     newest = df.agg(F.max("batch_id")).first()[0]
     return df.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
+def read_delta_table(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+    """Current rows of a table kept as per-batch changes (`batch_id=N`
+    folders): for each key, the row written by the newest batch.
+
+    ``max_by`` aggregates partially before the shuffle, so a key changed in
+    many batches costs one row per map task.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(out)
+    values = [c for c in df.columns if c not in keys and c != "batch_id"]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
