@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import reference as ref
 from threatflow.functions.codec import format_event_time, parse_event_time, payload_hash
@@ -102,9 +101,12 @@ def test_time_and_hash_functions(spark):
     assert out[2]["wire"] is None and out[2]["h"] is None
 
 
-def test_parse_keeps_json_functions_in_one_scan(spark, small_dir):
-    """The parse reads only key and value columns it needs and parses once."""
-    plan = batch.ip_profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("from_json") <= 1 or plan.count("JsonToStructs") <= 1
-    assert F is not None
+def test_profile_plan_parses_once_and_pushes_the_kind_filter(spark, small_dir):
+    """The kind filter reaches the Parquet scan, the value is parsed once, and
+    no Python runs per row."""
+    qe = batch.ip_profile(spark, small_dir)._jdf.queryExecution()
+    plan = qe.executedPlan().toString()
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert qe.optimizedPlan().toString().count("from_json(") == 1
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "EqualTo(key," in pushed and "EqualTo(topic,request-threats)" in pushed

@@ -180,3 +180,22 @@ def test_change_log_tables_equal_batch(spark, odd_dir, scratch):
     exp_l = _key(batch.latest_event_per_ip(spark, odd_dir).collect(), ["ipaddress"])
     assert {k: (v["partition"], v["offset"]) for k, v in latest.items()} == {
         k: (v["partition"], v["offset"]) for k, v in exp_l.items()}
+
+
+def test_first_per_batch_keeps_one_record_per_batch(spark, odd_dir, scratch):
+    folder = f"{scratch}/first-in-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    table = pq.read_table(f"{odd_dir}/topic_log.parquet")
+    third = table.num_rows // 3
+    firsts = set()
+    for i in range(3):
+        part = table.slice(i * third, third)
+        pq.write_table(part, f"{folder}/part-{i}.parquet")
+        first = min(part.to_pylist(), key=lambda x: (x["timestamp"], x["partition"], x["offset"]))
+        firsts.add((first["partition"], first["offset"]))
+    w = f"{scratch}/first-{uuid.uuid4().hex[:8]}"
+    src = TopicSource(path=folder, max_files_per_trigger=1, dedupe_delay=None)
+    run_queries([jobs.start_first_per_batch(spark, src, f"{w}/out", f"{w}/ckpt", key=None, trigger=ONCE)])
+    rows = spark.read.parquet(f"{w}/out").collect()
+    assert len({r["batch_id"] for r in rows}) == len(rows) == 3
+    assert {(r["partition"], r["offset"]) for r in rows} == firsts

@@ -5,6 +5,7 @@ All functions take and return DataFrames and work the same on streams.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -118,12 +119,20 @@ def parse_events(
     cols = list(keep)
     if with_key:
         cols.append(decode_text("key").alias("key") if "key" not in keep else "key")
-    if with_validity:
-        cols.append(VALID)
+    cols.append(VALID)
     if with_wire_time:
         cols.append(wire_time(raw, ok).alias(WIRE_TIME))
     cols += [typed_field(f, raw, ok).alias(f) for f in fields]
-    return staged.select(*cols)
+    # Observed metrics: records parsed and values that were not one JSON
+    # object, reported per query (per micro-batch on streams).  The observation
+    # also stops the optimizer from pushing filters on parsed fields below the
+    # parse, which would inline it into the filter and parse every value twice.
+    parsed = staged.select(*cols).observe(
+        f"parsed_records_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~F.col(VALID)).alias("not_object"),
+    )
+    return parsed if with_validity else parsed.drop(VALID)
 
 
 def flatten_events(df: DataFrame, fields: Sequence[str] = ("time", "ipaddress", "score")) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threatflow.operators import archive, events, monitor, profiles, stats
 from threatflow.operators.quality import event_instant
 from threatflow.schema import (
+    ARRIVAL_ORDER,
     EVENT_FIELDS,
     HIGH_SCORE_THRESHOLD,
     PLOT_EVENTS,
@@ -206,12 +207,32 @@ def _append(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, part
 
 
 def start_document_archiver(
-    spark: SparkSession, source: TopicSource, out: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    source: TopicSource,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    sink_format: str = "parquet",
+    sink_options: dict | None = None,
 ) -> StreamingQuery:
     """Archive every record, whatever its key, as a schemaless document keyed
     by identity, with its raw text; the file sink commits each batch once, so
-    a restart adds only records it has not stored."""
-    return _append(archive.to_documents(read_topic_stream(spark, source)), out, checkpoint, trigger)
+    a restart adds only records it has not stored.
+
+    With ``sink_format="mongodb"`` (and the MongoDB Spark connector on the
+    classpath) the same rows go to a collection named in `sink_options`; the
+    identity columns then serve as the document key for idempotent writes.
+    """
+    docs = archive.to_documents(read_topic_stream(spark, source))
+    if sink_format == "parquet":
+        return _append(docs, out, checkpoint, trigger)
+    writer = (
+        docs.writeStream.format(sink_format)
+        .options(**(sink_options or {}))
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, trigger).start()
 
 
 def start_live_feed(
@@ -415,3 +436,24 @@ def start_tail_topic(
         "start_offset"
     )
     return _append(tailed, out, checkpoint, trigger)
+
+
+def start_first_per_batch(
+    spark: SparkSession,
+    source: TopicSource,
+    out: str,
+    checkpoint: str,
+    key: str | None = PREDICTION_KIND,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Opt-in reproduction of an old profiler's habit: of each micro-batch only
+    the first record by arrival is kept, and the key filter runs after that.
+    Empty batches write nothing; a replayed batch id rewrites its own rows."""
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        first = events.filter_kind(batch.orderBy(*ARRIVAL_ORDER).limit(1), key)
+        events.decode_envelope(first).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            snapshot_path(out, batch_id)
+        )
+
+    return for_each_batch(read_topic_stream(spark, source), keep_first, checkpoint, trigger)
