@@ -98,17 +98,31 @@ def test_archive_feed_history_alerts_after_restart(spark, odd_dir, scratch):
     assert sorted(map(tuple, alerts.collect())) == sorted(map(tuple, alert_rows(exp).select(*ident, "reasons").collect()))
 
 
-def test_csv_export_round_trip_and_restart(spark, landed, odd_dir, scratch):
-    folder, _ = landed
+def test_csv_export_round_trip_and_restart(spark, odd_dir, scratch):
+    folder = f"{scratch}/csv-in-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    table = pq.read_table(f"{odd_dir}/topic_log.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{folder}/a.parquet")
     w = f"{scratch}/csv-{uuid.uuid4().hex[:8]}"
     src = TopicSource(path=folder)
     run_queries([jobs.start_threat_csv_export(spark, src, f"{w}/out", f"{w}/ckpt", trigger=ONCE)])
+    first_run = read_csv(spark, f"{w}/out/batch_id=*").count()
+    pq.write_table(table.slice(half), f"{folder}/b.parquet")
+    run_queries([jobs.start_threat_csv_export(spark, src, f"{w}/out", f"{w}/ckpt", trigger=ONCE)])
+    assert 0 < first_run < read_csv(spark, f"{w}/out/batch_id=*").count()
     rows = read_csv(spark, f"{w}/out/batch_id=*").orderBy("seq").collect()
     assert [r["seq"] for r in rows] == list(range(len(rows)))
     exp = batch.topic_events(spark, odd_dir, kind="threat_metrix", objects_only=True, with_wire_time=True)
     exp_rows = {(r["partition"], r["offset"]): r for r in exp.collect()}
     assert len(rows) == len(exp_rows)
-    order = sorted(exp_rows.values(), key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+    # Numbering follows arrival within each run; the second run continues it.
+    batches = [table.slice(0, half), table.slice(half)]
+    in_first = {(r["partition"], r["offset"]) for r in batches[0].to_pylist()}
+    order = sorted(
+        exp_rows.values(),
+        key=lambda r: ((r["partition"], r["offset"]) not in in_first, r["timestamp"], r["partition"], r["offset"]),
+    )
     for got, e in zip(rows, order):
         assert got["time"] == e["wire_time"]
         for f in ("ipaddress", "origin_payload", "decode_payload", "hash", "rbd_xss", "rbd_sqli", "rbd_unknown"):
@@ -116,8 +130,13 @@ def test_csv_export_round_trip_and_restart(spark, landed, odd_dir, scratch):
         assert (got["score"] is None and e["score"] is None) or _eq(got["score"], e["score"])
 
 
-def test_rolling_last_events_match_batch(spark, landed, odd_dir, scratch):
-    folder, _ = landed
+def test_rolling_last_events_match_batch(spark, odd_dir, scratch):
+    folder = f"{scratch}/rolling-in-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    table = pq.read_table(f"{odd_dir}/topic_log.parquet")
+    third = table.num_rows // 3
+    for i, start in enumerate((0, third, 2 * third)):
+        pq.write_table(table.slice(start, third if i < 2 else table.num_rows - start), f"{folder}/p{i}.parquet")
     w = f"{scratch}/rolling-{uuid.uuid4().hex[:8]}"
     src = TopicSource(path=folder, max_files_per_trigger=1)
     run_queries([jobs.start_rolling_last_events(spark, src, f"{w}/out", f"{w}/ckpt", n=5, trigger=ONCE)])

@@ -103,7 +103,8 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
 
 def verify_payload_hash(events: DataFrame) -> DataFrame:
     """Compare each event's hash with the SHA-256 of its origin payload."""
-    expected = payload_hash("origin_payload")
+    hashed = events.select(*IDENTITY, "hash", "origin_payload", payload_hash("origin_payload").alias("expected"))
+    expected = F.col("expected")
     status = (
         F.when(F.col("hash").isNull(), F.lit("missing_hash"))
         .when(F.col("origin_payload").isNull(), F.lit("missing_payload"))
@@ -111,7 +112,7 @@ def verify_payload_hash(events: DataFrame) -> DataFrame:
         .when(F.lower(F.col("hash")) == expected, F.lit("case_only"))
         .otherwise(F.lit("mismatch"))
     )
-    return events.select(*IDENTITY, status.alias("status"), expected.alias("expected"))
+    return hashed.select(*IDENTITY, status.alias("status"), "expected")
 
 
 def event_instant(time_col: str = "time", utc_offset_hours: float = PRODUCER_UTC_OFFSET_HOURS):

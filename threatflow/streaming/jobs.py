@@ -370,7 +370,8 @@ def start_threat_csv_export(
         parsed = events.parse_events(batch, with_validity=True, with_wire_time=True)
         rows = export_rows(parsed.where(F.col(events.VALID)), start)
         rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(snapshot_path(out, batch_id))
-        total = spark_.read.options(**CSV_OPTIONS).schema(rows.schema).csv(snapshot_path(out, batch_id)).count()
+        # The numbering reads from a checkpoint, so the count equals the rows written.
+        total = rows.count()
         spark_.createDataFrame([(start + total,)], "total long").write.mode("overwrite").parquet(
             snapshot_path(f"{out}/_totals", batch_id)
         )
