@@ -113,7 +113,10 @@ def spread_scan(df: DataFrame) -> DataFrame:
     more partitions than cores and are left as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash of the record identity: landed copies meet in one task, so the
+        # later copy-dropping aggregate needs no second exchange, and unlike a
+        # round-robin split no pre-sort of the raw rows is needed.
+        return df.repartition(cores, *IDENTITY)
     return df
 
 
