@@ -123,18 +123,26 @@ def parse_events(
     if with_wire_time:
         cols.append(wire_time(raw, ok).alias(WIRE_TIME))
     cols += [typed_field(f, raw, ok).alias(f) for f in fields]
-    # Observed metrics: records parsed and values that were not one JSON
-    # object, reported per query (per micro-batch on streams).  The observation
-    # also stops the optimizer from pushing filters on parsed fields below the
-    # parse, which would inline it into the filter and parse every value twice.
-    parsed = staged.select(*cols).observe(
-        f"parsed_records_{uuid.uuid4().hex[:12]}",
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(~F.col(VALID)).alias("not_object"),
-    )
+    parsed = observed(staged.select(*cols), "parsed_records", not_object=~F.col(VALID))
     return parsed if with_validity else parsed.drop(VALID)
 
 
+def observed(df: DataFrame, label: str, **conditions) -> DataFrame:
+    """Attach observed metrics: the row count and, per keyword, how many rows
+    meet the condition; reported per query (per micro-batch on streams).
+
+    Placed right after an expensive projection such as a JSON parse, the
+    observation also keeps the optimizer from pushing later filters below
+    that projection, which would inline the parse into the filter and run it
+    twice per row.
+    """
+    return df.observe(
+        f"{label}_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(c).alias(name) for name, c in conditions.items()],
+    )
+
+
 def flatten_events(df: DataFrame, fields: Sequence[str] = ("time", "ipaddress", "score")) -> DataFrame:
     """Parsed fields lifted to columns next to the record metadata."""
     return parse_events(df, fields=fields, keep=["topic", "partition", "offset", "timestamp"], with_key=False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threatflow.functions.addresses import address_form
 from threatflow.functions.codec import decode_text, is_json_object, parse_raw, payload_hash
+from threatflow.operators.events import observed
 from threatflow.operators.ordered import offset_bucket, previous_values
 from threatflow.schema import IDENTITY, PRODUCER_UTC_OFFSET_HOURS
 
@@ -98,7 +99,15 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
         .when(F.col("_text").isNull(), F.lit("invalid_utf8"))
         .when(~is_json_object(F.col("_text"), F.col("_raw")), F.lit("not_object"))
     )
-    return staged.select(*IDENTITY, "key", "value", "timestamp", reason.alias("reason"))
+    checked = staged.select(*IDENTITY, "key", "value", "timestamp", reason.alias("reason"))
+    r = F.col("reason")
+    return observed(
+        checked,
+        "quarantine_reasons",
+        null_value=r == "null_value",
+        invalid_utf8=r == "invalid_utf8",
+        not_object=r == "not_object",
+    )
 
 
 def verify_payload_hash(events: DataFrame) -> DataFrame:
@@ -161,9 +170,8 @@ def json_type_name(v) -> F.Column:
 def document_field_inventory(records: DataFrame) -> DataFrame:
     """Top-level field names of strict JSON object values: how many records
     carry each, and the sorted JSON types it takes."""
-    docs = records.select(strict_document("raw").alias("_doc")).where(
-        F.schema_of_variant("_doc").startswith("OBJECT")
-    )
+    docs = observed(records.select(strict_document("raw").alias("_doc")), "strict_documents")
+    docs = docs.where(F.schema_of_variant("_doc").startswith("OBJECT"))
     fields = docs.select(F.explode(F.col("_doc").cast("map<string,variant>")).alias("field", "_v"))
     return fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),

@@ -329,8 +329,10 @@ def address_forms(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
 
 def document_field_inventory(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Top-level JSON field names actually sent, with record counts and types."""
-    records = topic_records(spark, tables_dir, topic).select(decode_text("value").alias("raw"))
-    return quality.document_field_inventory(records)
+    records = distinct_records(
+        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "value")
+    )
+    return quality.document_field_inventory(records.select(decode_text("value").alias("raw")))
 
 
 # ---------------------------------------------------------------- log health
