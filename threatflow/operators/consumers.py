@@ -42,33 +42,31 @@ def resume_from_commits(records: DataFrame, commits: DataFrame, group: str) -> D
 def consumer_lag(records: DataFrame, commits: DataFrame, topic: str) -> DataFrame:
     """Per group and partition of the topic: position, log end and records left.
 
-    Each record meets the few group positions of its partition through a
-    broadcast join and is counted map-side, so the log is never shuffled.
+    Records meet the group positions of their partition through a broadcast
+    join (positions come from the commits table alone, so checking their size
+    costs nothing of the log) and are counted map-side; partitions where a
+    group never committed owe all their records, taken from the per-partition
+    aggregate.  The log is never shuffled row by row.
     """
-    parts = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    # One row holding the list of known groups (bounded by how many consumer
-    # groups exist), attached to each partition row and exploded.
-    known = commits.agg(F.array_sort(F.collect_set("group_id")).alias("_groups"))
-    pairs = (
-        parts.select("topic", "partition")
-        .crossJoin(F.broadcast(known))
-        .select(F.explode("_groups").alias("group_id"), "topic", "partition")
+    parts = records.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("_records")
     )
     pos = latest_commits(commits.where(F.col("topic") == F.lit(topic)))
-    pairs = pairs.join(pos, POSITION_KEYS, "left")
-    pairs = _maybe_broadcast(pairs)
-    counted = (
+    behind = (
         records.select("topic", "partition", "offset")
-        .join(pairs, ["topic", "partition"])
+        .join(_maybe_broadcast(pos), ["topic", "partition"])
         .groupBy(*POSITION_KEYS)
-        .agg(
-            F.count_if(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).alias("lag"),
-            F.first("position", ignorenulls=True).alias("position"),
-        )
+        .agg(F.count_if(F.col("offset") >= F.col("position")).alias("_behind"))
     )
-    return counted.join(parts, ["topic", "partition"]).select(
-        "group_id", "topic", "partition", "position", "end_offset", "lag"
+    # One row holding the list of known groups (bounded by how many consumer
+    # groups exist), attached to each partition row and exploded.
+    known = commits.agg(F.array_sort(F.collect_set("group_id")).alias("_groups"))
+    pairs = parts.crossJoin(F.broadcast(known)).select(
+        F.explode("_groups").alias("group_id"), "topic", "partition", "end_offset", "_records"
     )
+    out = pairs.join(pos, POSITION_KEYS, "left").join(behind, POSITION_KEYS, "left")
+    lag = F.when(F.col("position").isNull(), F.col("_records")).otherwise(F.coalesce(F.col("_behind"), F.lit(0)))
+    return out.select("group_id", "topic", "partition", "position", "end_offset", lag.alias("lag"))
 
 
 def offset_resets(commits: DataFrame) -> DataFrame:
