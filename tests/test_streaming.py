@@ -218,3 +218,54 @@ def test_first_per_batch_keeps_one_record_per_batch(spark, odd_dir, scratch):
     rows = spark.read.parquet(f"{w}/out").collect()
     assert len({r["batch_id"] for r in rows}) == len(rows) == 3
     assert {(r["partition"], r["offset"]) for r in rows} == firsts
+
+
+def _landed_file(path, records):
+    """Write made-up envelope rows (key, value text, offset, transport time)."""
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+    rows = [{"key": b"threat_metrix", "value": v.encode() if v is not None else None, "topic": "request-threats",
+             "partition": 0, "offset": o, "timestamp": ts} for v, o, ts in records]
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
+def test_windowed_counts_finalise_and_drop_late_events(spark, scratch):
+    import datetime as dt
+
+    folder = f"{scratch}/windows-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    ts = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+
+    def ev(ip, t):
+        return '{"ipaddress": "%s", "time": "2026-05-04 %s"}' % (ip, t)
+
+    # Made-up events (producer wall clock, UTC+7).  First file: window 07:00-07:10
+    # and an event at 07:40 that moves the watermark past 07:10.
+    _landed_file(f"{folder}/a.parquet", [(ev("10.0.0.1", "07:01:00"), 0, ts), (ev("10.0.0.1", "07:05:00"), 1, ts),
+                                        (ev("10.0.0.2", "07:40:00"), 2, ts)])
+    w = f"{scratch}/windows-out-{uuid.uuid4().hex[:8]}"
+    src = TopicSource(path=folder, max_files_per_trigger=1)
+    run_queries([jobs.start_windowed_ip_counts(spark, src, f"{w}/out", f"{w}/ckpt", trigger=ONCE)])
+    # Second file: a late event for the closed window, and one far later.
+    _landed_file(f"{folder}/b.parquet", [(ev("10.0.0.1", "07:02:00"), 3, ts), (ev("10.0.0.3", "09:00:00"), 4, ts)])
+    run_queries([jobs.start_windowed_ip_counts(spark, src, f"{w}/out", f"{w}/ckpt", trigger=ONCE)])
+    rows = {(r["ipaddress"], r["window_start"].astimezone(dt.timezone.utc).hour, r["window_start"].minute): r["count"]
+            for r in spark.read.parquet(f"{w}/out").collect()}
+    assert rows[("10.0.0.1", 0, 0)] == 2  # 07:00 at UTC+7 is 00:00 UTC; the late 07:02 event is dropped
+    assert rows[("10.0.0.2", 0, 40)] == 1
+    assert ("10.0.0.3", 2, 0) not in rows  # its window is still open
+
+
+def test_quarantine_routes_every_record(spark, odd_dir, scratch):
+    folder = f"{scratch}/quarantine-in-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(f"{odd_dir}/topic_log.parquet"), f"{folder}/x.parquet")
+    w = f"{scratch}/quarantine-{uuid.uuid4().hex[:8]}"
+    run_queries([jobs.start_quarantine(spark, TopicSource(path=folder), w, f"{w}-ckpt", ONCE)])
+    good = spark.read.parquet(f"{w}/events")
+    bad = spark.read.parquet(f"{w}/quarantine")
+    reasons = batch.quarantine_bad_records(spark, odd_dir)
+    assert good.count() == reasons.where("reason IS NULL").count()
+    assert sorted(map(tuple, bad.select("offset", "partition", "reason").collect())) == sorted(
+        map(tuple, reasons.where("reason IS NOT NULL").select("offset", "partition", "reason").collect()))
+    assert bad.where("value IS NULL AND reason <> 'null_value'").count() == 0
