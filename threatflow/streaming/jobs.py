@@ -276,11 +276,15 @@ def start_quarantine(
     from threatflow.operators.quality import quarantine_reasons
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = quarantine_reasons(batch)
-        bad = checked.where(F.col("reason").isNotNull())
-        good = events.parse_events(checked.where(F.col("reason").isNull()))
-        good.drop("is_object").write.mode("overwrite").parquet(snapshot_path(f"{out}/events", batch_id))
-        bad.write.mode("overwrite").parquet(snapshot_path(f"{out}/quarantine", batch_id))
+        # Two writes read the batch: keep it cached for the second.
+        checked = quarantine_reasons(batch).persist()
+        try:
+            bad = checked.where(F.col("reason").isNotNull())
+            good = events.parse_events(checked.where(F.col("reason").isNull()))
+            good.write.mode("overwrite").parquet(snapshot_path(f"{out}/events", batch_id))
+            bad.write.mode("overwrite").parquet(snapshot_path(f"{out}/quarantine", batch_id))
+        finally:
+            checked.unpersist()
 
     return for_each_batch(read_topic_stream(spark, source), route, checkpoint, trigger)
 
