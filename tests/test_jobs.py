@@ -403,3 +403,12 @@ def test_log_lines_replace_invalid_utf8(spark, odd_dir):
         bad += r["value"] is not None and ref.decode(r["value"]) is None
         assert lines[k] == f"{k[0]}:{k[1]}:{k[2]}: key={key} value={value}", k
     assert bad > 0
+
+
+def test_inferred_schema_names_every_field(spark, odd_dir):
+    row = batch.inferred_value_schema(spark, odd_dir).collect()[0]
+    fields = {r["field"]: r["records"] for r in batch.document_field_inventory(spark, odd_dir).collect()}
+    assert row["objects"] >= max(fields.values())
+    assert row["schema"].startswith("OBJECT<")
+    for name in fields:
+        assert f"{name}:" in row["schema"], name

@@ -179,6 +179,18 @@ def document_field_inventory(records: DataFrame) -> DataFrame:
     )
 
 
+def inferred_value_schema(records: DataFrame) -> DataFrame:
+    """One row: the schema merged over every strict JSON object value, as
+    Spark's variant type text (fields sorted, types widened where values
+    disagree), with the number of objects it was inferred from.  The merge is
+    an aggregate with partial results, so it runs in one pass at any size."""
+    docs = observed(records.select(strict_document("raw").alias("_doc")), "strict_documents")
+    objects = docs.where(F.schema_of_variant("_doc").startswith("OBJECT"))
+    return objects.agg(
+        F.count(F.lit(1)).alias("objects"), F.schema_of_variant_agg("_doc").alias("schema")
+    )
+
+
 def address_forms(events: DataFrame) -> DataFrame:
     """Distinct address texts with their form (ipv4, ipv6, other) and events."""
     return (

@@ -335,6 +335,14 @@ def document_field_inventory(spark: SparkSession, tables_dir: str, topic: str =
     return quality.document_field_inventory(records.select(decode_text("value").alias("raw")))
 
 
+def inferred_value_schema(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The schema actually sent, merged over every strict JSON object value."""
+    records = distinct_records(
+        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "value")
+    )
+    return quality.inferred_value_schema(records.select(decode_text("value").alias("raw")))
+
+
 # ---------------------------------------------------------------- log health
 
 
