@@ -59,21 +59,27 @@ def dedupe_archive(archive: DataFrame) -> DataFrame:
 def archive_fidelity(archive: DataFrame, records: DataFrame) -> DataFrame:
     """Per archived document: 'orphan' without a log record, 'same' when the
     nine parsed fields equal those of the record (null = null, NaN = NaN),
-    else 'differs'.  Spacing, field order and escaping do not matter."""
-    docs = parse_events(
-        archive.select("doc_id", *IDENTITY, F.col("body").cast("binary").alias("value")),
-        keep=["doc_id", *IDENTITY],
+    else 'differs'.  Spacing, field order and escaping do not matter.
+
+    Documents are joined to their log records by identity first, so only the
+    log values that have a document are parsed.
+    """
+    docs = archive.select("doc_id", *IDENTITY, F.col("body").cast("binary").alias("body"))
+    logged = records.select(*IDENTITY, F.col("value").alias("_logged"), F.lit(True).alias("_found"))
+    j = docs.join(logged, IDENTITY, "left")
+    parsed_doc = parse_events(j, keep=["doc_id", *IDENTITY, "_logged", "_found"], with_key=False, value_col="body")
+    both = parse_events(
+        parsed_doc.select("doc_id", *IDENTITY, "_found", *[F.col(f).alias(f"d_{f}") for f in EVENT_FIELDS],
+                          F.col("_logged").alias("value")),
+        keep=["doc_id", "_found", *[f"d_{f}" for f in EVENT_FIELDS]],
         with_key=False,
     )
-    logged = parse_events(records.select(*IDENTITY, "value"), keep=IDENTITY, with_key=False)
-    logged = logged.select(*IDENTITY, *[F.col(f).alias(f"l_{f}") for f in EVENT_FIELDS], F.lit(True).alias("_found"))
-    j = docs.join(logged, IDENTITY, "left")
     same = F.lit(True)
     for f in EVENT_FIELDS:
-        same = same & F.col(f).eqNullSafe(F.col(f"l_{f}"))
+        same = same & F.col(f"d_{f}").eqNullSafe(F.col(f))
     status = (
         F.when(F.col("_found").isNull(), F.lit("orphan"))
         .when(same, F.lit("same"))
         .otherwise(F.lit("differs"))
     )
-    return j.select("doc_id", status.alias("status"))
+    return both.select("doc_id", status.alias("status"))
