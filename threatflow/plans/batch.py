@@ -58,15 +58,24 @@ def topic_events(
 
     Columns: identity, the record `columns` asked for (any of `timestamp`,
     `key` as text, `is_object`), `wire_time` when asked, and the requested
-    event fields.  Landed copies are dropped after this projection, so the
-    shuffle carries only these columns.
+    event fields.  Landed copies are dropped from the envelope rows narrowed
+    to what the job needs, before the parse, so each value is parsed once.
     """
     records = events.filter_kind(read_topic(spark, landed_topic(tables_dir, topic)), kind)
-    parsed = events.parse_events(records, fields=fields, with_validity=True, with_wire_time=with_wire_time)
+    keep = ["topic", "partition", "offset", *(["timestamp"] if "timestamp" in columns else [])]
+    raw = records.select(*keep, *(["key"] if "key" in columns else []), "value")
+    parsed = events.parse_events(
+        distinct_records(raw),
+        fields=fields,
+        keep=keep,
+        with_key="key" in columns,
+        with_validity=True,
+        with_wire_time=with_wire_time,
+    )
     if objects_only:
         parsed = parsed.where(F.col(events.VALID))
     wanted = ["topic", "partition", "offset", *columns, *(["wire_time"] if with_wire_time else []), *fields]
-    return distinct_records(parsed.select(*dict.fromkeys(wanted)))
+    return parsed.select(*dict.fromkeys(wanted))
 
 
 def topic_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -434,7 +443,7 @@ def tail_topic(
 
 def consumer_lag(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """How far each consumer group is behind on each partition."""
-    records = topic_records(spark, tables_dir, topic).select("topic", "partition", "offset")
+    records = distinct_records(read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset"))
     return consumers.consumer_lag(records, read_table(spark, tables_dir, CONSUMER_COMMITS), topic)
 
 
@@ -442,7 +451,9 @@ def resume_from_commits(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, group: str = "csv-exporter"
 ) -> DataFrame:
     """Records a consumer group still has to process after a stop."""
-    records = topic_records(spark, tables_dir, topic).select("topic", "partition", "offset", "timestamp")
+    records = distinct_records(
+        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "timestamp")
+    )
     return consumers.resume_from_commits(records, read_table(spark, tables_dir, CONSUMER_COMMITS), group)
 
 

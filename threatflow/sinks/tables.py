@@ -71,11 +71,8 @@ def merge_state_once(spark: SparkSession, tables_dir: str, out: str, topic: str
         records = records.join(F.broadcast(merged), ["topic", "partition"], "left").where(
             F.col("merged_offset").isNull() | (F.col("offset") > F.col("merged_offset"))
         )
-    events = distinct_records(
-        parse_events(records, fields=["ipaddress", "score"], with_key=False).select(
-            "topic", "partition", "offset", "timestamp", "ipaddress", "score"
-        )
-    )
+    unique = distinct_records(records.select("topic", "partition", "offset", "timestamp", "value"))
+    events = parse_events(unique, fields=["ipaddress", "score"], with_key=False)
     new_state = profiles.merge_ip_profiles(state, events).select(*STATE_COLUMNS)
     seen = records.groupBy("topic", "partition").agg(F.max("offset").alias("merged_offset"))
     if merged is not None:
@@ -130,8 +127,8 @@ def resume_and_commit(
     commits = read_table(spark, tables_dir, CONSUMER_COMMITS)
     if _exists(spark, f"{out}/_SUCCESS"):
         commits = commits.unionByName(spark.read.parquet(out).select(*commits.columns))
-    records = read_topic(spark, landed_topic(tables_dir, topic), distinct=True).select(
-        "topic", "partition", "offset", "timestamp"
+    records = distinct_records(
+        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "timestamp")
     )
     todo = consumers.resume_from_commits(records, commits, group).checkpoint(eager=True)
     if todo.count():

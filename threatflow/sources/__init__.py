@@ -13,6 +13,7 @@ from threatflow.sources.tables import (
 from threatflow.sources.topic import (
     TopicSource,
     distinct_records,
+    drop_landed_copies,
     kafka_options,
     kafka_package,
     read_log,
@@ -28,6 +29,7 @@ __all__ = [
     "TOPIC_LOG",
     "TopicSource",
     "distinct_records",
+    "drop_landed_copies",
     "kafka_options",
     "kafka_package",
     "landed_topic",

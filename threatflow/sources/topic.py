@@ -103,34 +103,20 @@ def read_log(spark: SparkSession, source: TopicSource) -> DataFrame:
     if source.is_kafka:
         df = spark.read.format("kafka").options(**kafka_options(source, False)).load()
         return df.select(*ENVELOPE_COLUMNS)
-    return spread_scan(_landed_reader(spark, False).parquet(source.path))
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer partitions
-    than cores (a Parquet row group is never split, so a small log of one big
-    row group would otherwise be parsed by one task).  Large logs already give
-    more partitions than cores and are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash of the record identity: landed copies meet in one task, so the
-        # later copy-dropping aggregate needs no second exchange, and unlike a
-        # round-robin split no pre-sort of the raw rows is needed.
-        return df.repartition(cores, *IDENTITY)
-    return df
+    return _landed_reader(spark, False).parquet(source.path)
 
 
 def read_topic(spark: SparkSession, source: TopicSource, distinct: bool = False) -> DataFrame:
     """Bounded scan of one topic from earliest to latest, envelope columns.
 
-    With ``distinct=True`` each record identity appears once (exact shuffle on
-    the identity).  Otherwise callers drop copies themselves after narrowing
-    their columns (see ``distinct_records``), which keeps the shuffle small.
+    With ``distinct=True`` each record identity appears once (see
+    ``drop_landed_copies``).  Narrow the columns first when a job needs few:
+    ``drop_landed_copies(read_topic(...).select(...))``.
     """
     df = read_log(spark, source)
     if not source.is_kafka:
         df = df.where(F.col("topic") == F.lit(source.topic))
-    return distinct_records(df) if distinct else df
+    return drop_landed_copies(df) if distinct else df
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -156,15 +142,60 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record identity (topic, partition, offset).
-
-    Landed copies of a record are identical rows, and every column a job
-    derives from a record is a function of it, so whole-row ``distinct`` keeps
-    exactly one row per identity.  It plans as a hash aggregate without
-    buffers, where dropping by identity alone would keep `first()` of every
-    text column in a sort-based aggregate.  Apply after projecting to the
-    columns a job needs: the shuffle then moves only those.
-    """
+    """One row per record identity: ``drop_landed_copies`` for batch frames;
+    streams drop copies at the source (see ``read_topic_stream``)."""
     if df.isStreaming:
         return df
+    return drop_landed_copies(df)
+
+
+# Copied identities are broadcast to drop copies only below this many rows
+# (about 30 bytes each); beyond it the rows are deduplicated by a shuffle.
+MAX_BROADCAST_COPIES = 5_000_000
+
+
+def drop_landed_copies(
+    df: DataFrame, strategy: str | None = None, max_broadcast_copies: int = MAX_BROADCAST_COPIES
+) -> DataFrame:
+    """One row per record identity (topic, partition, offset) of `df`.
+
+    Landed copies of a record are identical rows, so whole-row ``distinct``
+    keeps exactly one per identity.  How it is done depends on the input
+    (``strategy`` forces one):
+
+    * ``"colocate"`` -- an input with fewer scan partitions than cores (a small
+      log, or one big row group) is hash-partitioned by identity over the
+      cores; copies meet in one task and ``distinct`` needs no further
+      exchange.  This also spreads the later parse over the cores.
+    * ``"copies"`` -- a large input: the copied identities are found with an
+      aggregate over the three identity columns only.  None: the rows are
+      returned as they are (a Kafka log never has copies).  Up to
+      `max_broadcast_copies`: they are broadcast, the other rows pass without
+      any shuffle, and only the copies are deduplicated.
+    * ``"distinct"`` -- more copies than that: whole-row ``distinct`` (one
+      shuffle of the rows).
+
+    Apply it to envelope rows before parsing, narrowed to the columns a job
+    needs, so that each value is parsed once and the shuffles stay small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if strategy is None:
+        strategy = "colocate" if df.rdd.getNumPartitions() < cores else "copies"
+    if strategy == "colocate":
+        return df.repartition(cores, *IDENTITY).distinct()
+    if strategy == "copies":
+        copies = (
+            df.groupBy(*IDENTITY)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1)
+            .select(*IDENTITY)
+        )
+        n = copies.count()
+        if n == 0:
+            return df
+        if n <= max_broadcast_copies:
+            marked = F.broadcast(copies)
+            single = df.join(marked, IDENTITY, "left_anti").select(*df.columns)
+            copied = df.join(marked, IDENTITY, "left_semi").select(*df.columns).distinct()
+            return single.unionByName(copied)
     return df.distinct()
