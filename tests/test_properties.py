@@ -124,3 +124,41 @@ def test_console_prints_untruncated_records(odd_dir, scratch):
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert "x" * 300 + "END" in out.stdout
+
+
+EVENT_TIMES = st.lists(
+    st.tuples(
+        st.sampled_from(["10.0.0.1", "10.0.0.2"]),
+        st.integers(min_value=0, max_value=6 * 3600),
+        st.one_of(st.none(), st.floats(min_value=0, max_value=100)),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(EVENT_TIMES, st.sampled_from([1, 7, 60]))
+def test_sessions_equal_a_sequential_scan(spark, rows, bucket_minutes):
+    from threatflow.operators.stats import activity_sessions
+
+    base = dt.datetime(2026, 5, 4)
+    data = [(ip, base + dt.timedelta(seconds=s), score, "t", 0, i) for i, (ip, s, score) in enumerate(rows)]
+    df = spark.createDataFrame(data, "ipaddress string, time timestamp_ntz, score double, topic string, "
+                                     "partition int, offset long")
+    got = {(r["ipaddress"], r["session_start"]): (r["session_end"], r["events"], r["max_score"])
+           for r in activity_sessions(df, 30.0, bucket_minutes).collect()}
+    exp = {}
+    for ip in {r[0] for r in data}:
+        times = sorted((t, sc) for i, t, sc, *_ in data if i == ip)
+        start = None
+        for t, sc in times:
+            if start is None or t - last >= dt.timedelta(minutes=30):
+                start = t
+                exp[(ip, start)] = [t, 0, None]
+            cur = exp[(ip, start)]
+            cur[0], cur[1] = t, cur[1] + 1
+            if sc is not None:
+                cur[2] = sc if cur[2] is None else max(cur[2], sc)
+            last = t
+    assert got == {k: tuple(v) for k, v in exp.items()}

@@ -11,9 +11,6 @@ from threatflow.operators.events import observed
 from threatflow.operators.ordered import offset_bucket, previous_values
 from threatflow.schema import IDENTITY, PRODUCER_UTC_OFFSET_HOURS
 
-JSON_TYPE_NAMES = ("array", "boolean", "null", "number", "object", "string")
-
-
 def landed_duplicates(log: DataFrame) -> DataFrame:
     """Identities held by two or more landed rows, with the number of copies."""
     return (
