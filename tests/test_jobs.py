@@ -10,7 +10,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from tests import reference as ref
+from tests import brute_force as ref
 from threatflow.operators import stats
 from threatflow.plans import batch
 

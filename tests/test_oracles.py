@@ -1,4 +1,4 @@
-"""Jobs whose result plain SQL can state, compared with the reference SQL run
+"""Jobs whose result plain SQL can state, compared with expected-result SQL run
 by DuckDB over the same tables."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from tests import reference as ref
+from tests import brute_force as ref
 from threatflow.operators import consumers, publish, quality
 from threatflow.plans import batch
 

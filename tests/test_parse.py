@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from tests import reference as ref
+from tests import brute_force as ref
 from threatflow.functions.codec import format_event_time, parse_event_time, payload_hash
 from threatflow.operators.events import parse_events
 from threatflow.plans import batch

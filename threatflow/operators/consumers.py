@@ -89,7 +89,7 @@ def offset_resets(commits: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the consumer
+# Expected-result SQL (DuckDB, tables as views under their names) for the consumer
 # position jobs, on the default topic and group.
 _LATEST_COMMITS_SQL = """
 SELECT group_id, topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS position

@@ -241,7 +241,7 @@ def scored_request_checks(scored: DataFrame) -> DataFrame:
     return scored.select("request_id", scored_request_problems().alias("problems"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # log checks above return.
 LANDED_DUPLICATES_SQL = """
 SELECT topic, "partition", "offset", count(*) AS copies
