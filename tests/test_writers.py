@@ -88,3 +88,22 @@ def test_archive_and_commit_writers_add_nothing_twice(spark, tables_copy, scratc
     checks = batch.scored_request_checks(spark, tables_copy)
     assert published.count() == checks.where(F.size("problems") == 0).count()
     assert review.count() == checks.where(F.size("problems") > 0).count()
+
+
+def test_publish_to_a_new_topic_starts_at_zero_and_parses_back(spark, data_dir, scratch):
+    from threatflow.operators.events import parse_events
+
+    folder = f"{scratch}/new-topic-{uuid.uuid4().hex[:8]}"
+    source = TopicSource(path=folder)
+    events = publish.assemble_events(read_table(spark, f"{data_dir}/sf0.001", "scored_requests"))
+    records = publish.to_topic_records(events, keep=("request_id",))
+    n = publish_records(spark, records, source, 0, f"{folder}-ledger")
+    log = read_log(spark, source)
+    assert sorted(r["offset"] for r in log.select("offset").collect()) == list(range(n))
+    assert {bytes(r["key"]) for r in log.select("key").collect()} == {b"threat_metrix"}
+    back = parse_events(log, with_validity=True).where("NOT is_object").count()
+    assert back == 0
+    ids = sorted(r["request_id"] for r in events.select("request_id").collect())
+    first = events.where(F.col("request_id") == ids[0]).first()
+    parsed0 = parse_events(log.where("offset = 0")).first()
+    assert parsed0["ipaddress"] == first["ipaddress"] and parsed0["hash"] == first["hash"]
