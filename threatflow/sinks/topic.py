@@ -25,13 +25,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def end_offset(spark: SparkSession, source: TopicSource, partition: int) -> int:
-    """One past the largest offset of a landed topic partition (0 when empty)."""
+def end_offset(spark: SparkSession, source: TopicSource, partition: int, at_least: int = 0) -> int:
+    """One past the largest offset of a landed topic partition (0 when empty).
+
+    Only offsets from `at_least` on are read: the filter reaches the Parquet
+    scan, whose offset statistics skip older row groups.
+    """
     if not _exists(spark, source.path):
-        return 0
-    log = read_log(spark, source).where((F.col("topic") == source.topic) & (F.col("partition") == partition))
+        return at_least
+    log = read_log(spark, source).where(
+        (F.col("topic") == source.topic) & (F.col("partition") == partition) & (F.col("offset") >= at_least)
+    )
     last = log.agg(F.max("offset")).first()[0]
-    return 0 if last is None else int(last) + 1
+    return at_least if last is None else max(at_least, int(last) + 1)
+
+
+def _ledger_floor(spark: SparkSession, ledger: str, partition: int) -> int:
+    """The largest base offset this publisher recorded for the partition: the
+    topic's end lies at or after it."""
+    if not _exists(spark, ledger):
+        return 0
+    rows = spark.read.parquet(ledger).where(F.col("partition") == partition).agg(F.max("base_offset")).first()[0]
+    return 0 if rows is None else int(rows)
 
 
 def publish_records(
@@ -58,7 +73,7 @@ def publish_records(
     if _exists(spark, f"{marker}/_SUCCESS"):
         base = spark.read.parquet(marker).first()["base_offset"]
     else:
-        base = end_offset(spark, source, partition)
+        base = end_offset(spark, source, partition, _ledger_floor(spark, ledger, partition))
         spark.createDataFrame([(partition, base)], "partition int, base_offset long").write.mode("overwrite").parquet(
             marker
         )
