@@ -269,3 +269,29 @@ def test_quarantine_routes_every_record(spark, odd_dir, scratch):
     assert sorted(map(tuple, bad.select("offset", "partition", "reason").collect())) == sorted(
         map(tuple, reasons.where("reason IS NOT NULL").select("offset", "partition", "reason").collect()))
     assert bad.where("value IS NULL AND reason <> 'null_value'").count() == 0
+
+
+def test_compacted_change_log_reads_the_same_rows(spark, odd_dir, scratch):
+    from threatflow.streaming.runner import compact_delta_table
+
+    folder = f"{scratch}/compact-in-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    table = pq.read_table(f"{odd_dir}/topic_log.parquet")
+    third = table.num_rows // 3
+    src = TopicSource(path=folder, max_files_per_trigger=1)
+    w = f"{scratch}/compact-{uuid.uuid4().hex[:8]}"
+    for i in range(3):
+        part = table.slice(i * third, third if i < 2 else table.num_rows - 2 * third)
+        pq.write_table(part, f"{folder}/p{i}.parquet")
+        run_queries([jobs.start_persist_ip_stats(spark, src, f"{w}/out", f"{w}/ckpt", ONCE)])
+        if i == 1:
+            assert compact_delta_table(spark, f"{w}/out", ["ipaddress"]) is not None
+    got = _key(read_delta_table(spark, f"{w}/out", ["ipaddress"]).collect(), ["ipaddress"])
+    exp = _key(batch.ip_stats(spark, odd_dir).collect(), ["ipaddress"])
+    assert set(got) == set(exp)
+    for k, e in exp.items():
+        assert got[k]["count"] == e["count"]
+        assert (got[k]["avg_score"] is None and e["avg_score"] is None) or _eq(got[k]["avg_score"], e["avg_score"])
+    compact_delta_table(spark, f"{w}/out", ["ipaddress"])
+    again = _key(read_delta_table(spark, f"{w}/out", ["ipaddress"]).collect(), ["ipaddress"])
+    assert {k: v["count"] for k, v in again.items()} == {k: v["count"] for k, v in got.items()}

@@ -74,16 +74,64 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return df.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
-def read_delta_table(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows of a table kept as per-batch changes (`batch_id=N`
-    folders): for each key, the row written by the newest batch.
-
-    ``max_by`` aggregates partially before the shuffle, so a key changed in
-    many batches costs one row per map task.
-    """
+def _batch_folders(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of complete `batch_id=N` folders under `root`."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        ):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _newest_rows(spark: SparkSession, out: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """For each key, the row of the newest batch (at most `upto`), reading the
+    newest snapshot and only the changes after it."""
     from pyspark.sql import functions as F
 
     df = spark.read.parquet(out)
+    if upto is not None:
+        df = df.where(F.col("batch_id") <= F.lit(upto))
+    snapshots = [n for n in _batch_folders(spark, f"{out}/_snapshots") if upto is None or n <= upto]
+    if snapshots:
+        newest = snapshots[-1]
+        snap = spark.read.parquet(snapshot_path(f"{out}/_snapshots", newest)).withColumn(
+            "batch_id", F.lit(newest).cast(df.schema["batch_id"].dataType)
+        )
+        df = df.where(F.col("batch_id") > F.lit(newest)).unionByName(snap)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def read_delta_table(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+    """Current rows of a table kept as per-batch changes (`batch_id=N`
+    folders): for each key, the row written by the newest batch.
+
+    When ``compact_delta_table`` has written a snapshot, only that snapshot
+    and the changes of later batches are read.  ``max_by`` aggregates
+    partially before the shuffle, so a key changed in many batches costs one
+    row per map task.
+    """
+    return _newest_rows(spark, out, keys)
+
+
+def compact_delta_table(spark: SparkSession, out: str, keys: Sequence[str]) -> int | None:
+    """Write the current rows of a change-log table as a snapshot at its
+    newest complete batch id (under `out/_snapshots`, which readers of `out`
+    do not list), so that later reads skip all older changes.  Safe while the
+    stream writes newer batches; nothing is removed.  Returns the snapshot's
+    batch id, or None when there is nothing yet."""
+    batches = _batch_folders(spark, out)
+    if not batches:
+        return None
+    upto = batches[-1]
+    _newest_rows(spark, out, keys, upto).write.mode("overwrite").parquet(snapshot_path(f"{out}/_snapshots", upto))
+    return upto
