@@ -9,8 +9,9 @@ import pytest
 
 from threatflow.plans import batch
 
-# Single-partition steps that only see already-reduced data: a global
-# aggregate over partial results, and the one-row list of consumer groups.
+# Single-partition steps that only see already-reduced data: global
+# aggregates over partial results (the inferred schema, the list of consumer
+# groups).
 BOUNDED_SINGLE_PARTITION = {"inferred_value_schema", "consumer_lag"}
 HELPERS = {"topic_events", "resolve_start", "tail_positions"}
 # The event table numbers rows through a checkpoint (an action while planning).

@@ -58,12 +58,10 @@ def consumer_lag(records: DataFrame, commits: DataFrame, topic: str) -> DataFram
         .groupBy(*POSITION_KEYS)
         .agg(F.count_if(F.col("offset") >= F.col("position")).alias("_behind"))
     )
-    # One row holding the list of known groups (bounded by how many consumer
-    # groups exist), attached to each partition row and exploded.
-    known = commits.agg(F.array_sort(F.collect_set("group_id")).alias("_groups"))
-    pairs = parts.crossJoin(F.broadcast(known)).select(
-        F.explode("_groups").alias("group_id"), "topic", "partition", "end_offset", "_records"
-    )
+    # The list of known groups (bounded by how many consumer groups exist),
+    # computed once as a scalar subquery and exploded on each partition row.
+    known = commits.agg(F.array_sort(F.collect_set("group_id"))).scalar()
+    pairs = parts.select(F.explode(known).alias("group_id"), "topic", "partition", "end_offset", "_records")
     out = pairs.join(pos, POSITION_KEYS, "left").join(behind, POSITION_KEYS, "left")
     lag = F.when(F.col("position").isNull(), F.col("_records")).otherwise(F.coalesce(F.col("_behind"), F.lit(0)))
     return out.select("group_id", "topic", "partition", "position", "end_offset", lag.alias("lag"))
