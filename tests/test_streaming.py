@@ -295,3 +295,20 @@ def test_compacted_change_log_reads_the_same_rows(spark, odd_dir, scratch):
     compact_delta_table(spark, f"{w}/out", ["ipaddress"])
     again = _key(read_delta_table(spark, f"{w}/out", ["ipaddress"]).collect(), ["ipaddress"])
     assert {k: v["count"] for k, v in again.items()} == {k: v["count"] for k, v in got.items()}
+
+
+def test_replayed_batch_ids_change_nothing(spark, scratch):
+    from threatflow.streaming.jobs import _write_snapshot, write_changes
+
+    # Made-up per-address rows standing in for one micro-batch's output.
+    batch_rows = spark.createDataFrame([("10.0.0.1", 3, 50.0), ("10.0.0.2", 1, None)],
+                                       "ipaddress string, count long, avg_score double")
+    for writer_of, reader in ((_write_snapshot, lambda out: latest_snapshot(spark, out)),
+                              (write_changes, lambda out: read_delta_table(spark, out, ["ipaddress"]))):
+        out = f"{scratch}/replay-{uuid.uuid4().hex[:8]}"
+        write = writer_of(out)
+        write(batch_rows, 0)
+        first = sorted(map(tuple, reader(out).collect()), key=repr)
+        write(batch_rows, 0)
+        assert sorted(map(tuple, reader(out).collect()), key=repr) == first
+        assert spark.read.parquet(out).count() == 2
