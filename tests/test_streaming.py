@@ -312,3 +312,29 @@ def test_replayed_batch_ids_change_nothing(spark, scratch):
         write(batch_rows, 0)
         assert sorted(map(tuple, reader(out).collect()), key=repr) == first
         assert spark.read.parquet(out).count() == 2
+
+
+def test_tail_reads_new_records_and_new_partitions(spark, scratch):
+    import datetime as dt
+
+    folder = f"{scratch}/tail-in-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    t0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    # Made-up records: partition 0 published before the first start.
+    _landed_file(f"{folder}/a.parquet", [('{"ipaddress": "10.0.0.1"}', o, t0) for o in range(3)])
+    w = f"{scratch}/tail-out-{uuid.uuid4().hex[:8]}"
+    src = TopicSource(path=folder)
+    start = "2026-05-05 00:00:00"
+    run_queries([jobs.start_tail_topic(spark, src, f"{w}/out", f"{w}/ckpt", f"{w}/pos", start, ONCE)])
+    assert spark.read.parquet(f"{w}/out").count() == 0
+    later = t0 + dt.timedelta(days=2)
+    _landed_file(f"{folder}/b.parquet", [('{"ipaddress": "10.0.0.2"}', o, later) for o in (3, 4)])
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+    # A partition that appears only after the first start is read from its first record.
+    pq.write_table(pa.Table.from_pylist([{"key": None, "value": b"{}", "topic": "request-threats", "partition": 5,
+                                          "offset": o, "timestamp": t0} for o in (10, 11)], schema),
+                   f"{folder}/c.parquet")
+    run_queries([jobs.start_tail_topic(spark, src, f"{w}/out", f"{w}/ckpt", f"{w}/pos", None, ONCE)])
+    got = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(f"{w}/out").collect())
+    assert got == [(0, 3), (0, 4), (5, 10), (5, 11)]
