@@ -412,3 +412,16 @@ def test_inferred_schema_names_every_field(spark, odd_dir):
     assert row["schema"].startswith("OBJECT<")
     for name in fields:
         assert f"{name}:" in row["schema"], name
+
+
+def test_kind_mix_by_hour(spark, odd_dir):
+    per = collections.Counter()
+    hours = collections.Counter()
+    for r in ref.records(f"{odd_dir}/topic_log.parquet"):
+        h = r["timestamp"].astimezone(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        per[(h, ref.decode(r["key"]))] += 1
+        hours[h] += 1
+    got = {(_utc(r["hour"]), r["key"]): (r["records"], r["share"]) for r in batch.kind_mix_by_hour(spark, odd_dir).collect()}
+    assert set(got) == set(per)
+    for (h, k), n in per.items():
+        assert got[(h, k)][0] == n and abs(got[(h, k)][1] - n / hours[h]) < 1e-12

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.addresses import address_form
@@ -208,6 +208,21 @@ def kind_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def kind_mix_by_hour(records: DataFrame) -> DataFrame:
+    """Per UTC hour of the transport time and key text (null/invalid keys one
+    group, empty keys another): records and their share of the hour.
+
+    The per-(hour, kind) counts are partially aggregated; the share is taken
+    over that small table (hours times kinds), partitioned by hour.
+    """
+    hour_micros = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
+    counts = records.groupBy(
+        F.timestamp_micros(hour_micros).alias("hour"), decode_text("key").alias("key")
+    ).agg(F.count(F.lit(1)).alias("records"))
+    total = F.sum("records").over(Window.partitionBy("hour"))
+    return counts.select("hour", "key", "records", (F.col("records") / total).alias("share"))
+
+
 # Problem codes of a scored request, in sorted order.
 SCORED_REQUEST_PROBLEMS = (
     "flag_null",

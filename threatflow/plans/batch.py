@@ -373,6 +373,14 @@ def kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.kind_counts(distinct_records(log))
 
 
+def kind_mix_by_hour(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per transport-time hour, each record kind's records and share."""
+    records = distinct_records(
+        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "key", "timestamp")
+    )
+    return quality.kind_mix_by_hour(records)
+
+
 def partition_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: offset range, missing offsets, time running backwards."""
     log = read_log(spark, landed_topic(tables_dir)).select("topic", "partition", "offset", "timestamp")
