@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on.  The session time zone only matters for printing
 # zoned timestamps; zoneless event times never go through it.
@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     # stage's partitions fit in executor memory at any data size.
     "spark.sql.shuffle.partitions": "2000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Remove the files of a Dataset.checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,20 +36,24 @@ def build_session(master: str | None = None, app: str = "threatflow", conf: dict
     return builder.getOrCreate()
 
 
+# Used when the session names no checkpoint folder; without a scheme, so it lies
+# on the cluster's default file system, which every executor reaches.
+DEFAULT_CHECKPOINT_DIR = "/tmp/checkpoints"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Jobs
-    never fall back to a machine-local temporary folder.
+    Taken from ``spark.checkpoint.dir``, then from the context's checkpoint
+    folder; when neither is set, a folder on the default file system becomes
+    the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(DEFAULT_CHECKPOINT_DIR)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        root = fs.makeQualified(path).toString()
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -62,3 +68,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a fresh folder under the checkpoint root and read it back.
+
+    Later steps start from the written table: they neither repeat the work
+    behind it nor lose it with an executor.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
