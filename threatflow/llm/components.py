@@ -1,0 +1,62 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threatflow.session import ensure_checkpoint_dir
+
+
+def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
+    """(`node`, `component`) for every node that has a link to another one.
+
+    `component` is the smallest node that links lead to, itself included.  Each
+    round first hangs a node's larger neighbours on its smallest one, then its
+    smaller neighbours, until nothing moves; the number of rounds grows with the
+    logarithm of the longest chain.  Minima are pre-aggregated, so a node with
+    very many links is no hot spot.  Null and self links are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = (
+        edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
+        .where((F.col("high") > F.col("low")) & F.col(source).isNotNull() & F.col(target).isNotNull())
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while (now := _signature(links)) != before:
+        before = now
+        links = _hang_smaller(_hang_larger(links)).checkpoint()
+    low = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(low)
+
+
+def _hang_larger(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to the smallest node around it."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("near")).union(
+        links.select(F.col("low").alias("node"), F.col("high").alias("near"))
+    )
+    least = both.groupBy("node").agg(F.min("near").alias("least"))
+    return (
+        links.select(F.col("low").alias("node"), F.col("high").alias("near"))
+        .join(least, "node")
+        .select(F.col("near").alias("high"), F.least("node", "least").alias("low"))
+        .distinct()
+    )
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").where(F.col("low") > F.col("least"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("least").alias("low"))
+        .union(least.select("high", F.col("least").alias("low")))
+        .distinct()
+    )
+
+
+def _signature(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(high, low))")).first())
