@@ -99,13 +99,13 @@ def test_console_prints_untruncated_records(odd_dir, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    # A made-up record with a value far longer than the console's default cell width.
+    # Made-up records, more than a console prints by default, with values longer than its cells.
     long_value = '{"ipaddress":"10.0.0.1","origin_payload":"' + "x" * 300 + 'END"}'
     schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
                         ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
     rec = {"key": b"threat_metrix", "value": long_value.encode(), "topic": "request-threats", "partition": 0,
            "offset": 7, "timestamp": dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)}
-    pq.write_table(pa.Table.from_pylist([rec], schema), f"{folder}/x.parquet")
+    pq.write_table(pa.Table.from_pylist([rec | {"offset": i} for i in range(50)], schema), f"{folder}/x.parquet")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     script = textwrap.dedent(f"""
         import sys
@@ -123,7 +123,7 @@ def test_console_prints_untruncated_records(odd_dir, scratch):
     """)
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
-    assert "x" * 300 + "END" in out.stdout
+    assert out.stdout.count("x" * 300 + "END") == 50
 
 
 EVENT_TIMES = st.lists(

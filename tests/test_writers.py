@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from threatflow.operators import publish
 from threatflow.plans import batch
 from threatflow.sinks import tables as writers
+from threatflow.sinks.csv import read_csv, write_csv
 from threatflow.sinks.topic import publish_records
 from threatflow.sources import TopicSource, read_log, read_table
 from threatflow.streaming import jobs
@@ -79,9 +80,11 @@ def test_archive_and_commit_writers_add_nothing_twice(spark, tables_copy, scratc
     missing = batch.archive_missing_records(spark, tables_copy).count()
     assert writers.append_missing_documents(spark, tables_copy, f"{w}/archive") == missing
     assert writers.append_missing_documents(spark, tables_copy, f"{w}/archive") == 0
-    todo = writers.resume_and_commit(spark, tables_copy, f"{w}/commits")
+    todo = writers.records_to_resume(spark, tables_copy, f"{w}/commits")
     assert todo.count() == batch.resume_from_commits(spark, tables_copy).count()
-    assert writers.resume_and_commit(spark, tables_copy, f"{w}/commits").count() == 0
+    assert writers.records_to_resume(spark, tables_copy, f"{w}/commits").count() == todo.count()
+    writers.record_commits(spark, todo, "csv-exporter", f"{w}/commits")
+    assert writers.records_to_resume(spark, tables_copy, f"{w}/commits").count() == 0
     deduped = writers.rewrite_archive(spark, tables_copy, f"{w}/deduped")
     assert deduped.count() == batch.dedupe_archive(spark, tables_copy).count()
     published, review = writers.route_scored_requests(spark, tables_copy, f"{w}/route")
@@ -107,3 +110,30 @@ def test_publish_to_a_new_topic_starts_at_zero_and_parses_back(spark, data_dir,
     first = events.where(F.col("request_id") == ids[0]).first()
     parsed0 = parse_events(log.where("offset = 0")).first()
     assert parsed0["ipaddress"] == first["ipaddress"] and parsed0["hash"] == first["hash"]
+
+
+def test_interrupted_publish_loses_nothing(spark, scratch, monkeypatch):
+    """Batch 0 stops after reserving its offsets, batch 1 is published, then batch 0 runs again."""
+    folder = f"{scratch}/reserved-{uuid.uuid4().hex[:8]}"
+    source, ledger = TopicSource(path=folder), f"{folder}-ledger"
+    batches = [
+        spark.createDataFrame([(b"k", f"{b}-{i}".encode(), i) for i in range(5)], "key binary, value binary, request_id long")
+        for b in range(2)
+    ]
+    with monkeypatch.context() as patched:
+        patched.setattr("threatflow.sinks.topic.arrival_index", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publish_records(spark, batches[0], source, 0, ledger)
+    assert publish_records(spark, batches[1], source, 1, ledger) == 5
+    assert publish_records(spark, batches[0], source, 0, ledger) == 5
+    rows = read_log(spark, source).select("offset", "value").collect()
+    assert sorted(r["offset"] for r in rows) == list(range(10))
+    assert {bytes(r["value"]).decode() for r in rows} == {f"{b}-{i}" for b in range(2) for i in range(5)}
+
+
+def test_csv_keeps_text_that_looks_like_null(spark, scratch):
+    path = f"{scratch}/csv-{uuid.uuid4().hex[:8]}"
+    texts = [None, "", "\\N", "\\\\N", "N", "\\N\n", ' "x", \\']
+    rows = spark.createDataFrame(list(enumerate(texts)), "n long, payload string")
+    write_csv(rows, path)
+    assert dict(map(tuple, read_csv(spark, path, rows.schema).collect())) == dict(enumerate(texts))

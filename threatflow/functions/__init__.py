@@ -1,59 +1 @@
-"""Column expressions: decoding, parsing, encoding, labels and address forms."""
-
-from threatflow.functions.addresses import IPV4_PATTERN, IPV6_PATTERN, address_form
-from threatflow.functions.codec import (
-    blank_to_null,
-    decode_text,
-    decode_text_lossy,
-    encode_event,
-    format_event_time,
-    is_json_object,
-    parse_event_time,
-    parse_raw,
-    payload_hash,
-    typed_field,
-    variant_boolean,
-    variant_number,
-    variant_text,
-    wire_time,
-)
-from threatflow.functions.labels import (
-    clock_label,
-    flag_label,
-    flag_text,
-    ip_label,
-    is_high,
-    point_label,
-    record_log_line,
-    rule_status,
-    severity,
-)
-
-__all__ = [
-    "IPV4_PATTERN",
-    "IPV6_PATTERN",
-    "address_form",
-    "blank_to_null",
-    "clock_label",
-    "decode_text",
-    "decode_text_lossy",
-    "encode_event",
-    "flag_label",
-    "flag_text",
-    "format_event_time",
-    "ip_label",
-    "is_high",
-    "is_json_object",
-    "parse_event_time",
-    "parse_raw",
-    "payload_hash",
-    "point_label",
-    "record_log_line",
-    "rule_status",
-    "severity",
-    "typed_field",
-    "variant_boolean",
-    "variant_number",
-    "variant_text",
-    "wire_time",
-]
+"""Column expressions: decoding, parsing and encoding events, labels and address forms."""

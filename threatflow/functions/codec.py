@@ -53,7 +53,7 @@ def raw_event_schema(fields: list[str] | tuple[str, ...] = tuple(EVENT_FIELDS))
 
 def parse_raw(text: Column | str, fields=tuple(EVENT_FIELDS)) -> Column:
     """Lenient JSON parse of `text` into a struct of variants (see raw_event_schema)."""
-    return F.from_json(_col(text), raw_event_schema(fields), {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(_col(text), raw_event_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
 def is_json_object(text: Column | str, raw: Column) -> Column:

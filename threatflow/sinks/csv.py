@@ -11,7 +11,8 @@ from threatflow.schema import ARRIVAL_ORDER, WIRE_EVENT
 
 # Options for writing and reading back the same rows: quotes are escaped by
 # doubling, null is written as \N so that it differs from empty text, no white
-# space is trimmed, and quoted values may span lines.
+# space is trimmed, and quoted values may span lines.  Text that is itself \N gets
+# one more backslash, also if it has several already.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -33,10 +34,15 @@ def export_rows(events: DataFrame, start: int = 0, order=ARRIVAL_ORDER, time_col
     return indexed.select((F.col("seq") + F.lit(start)).alias("seq"), *[f.name for f in WIRE_EVENT.fields])
 
 
+def _replaced(rows: DataFrame, pattern: str, by: str) -> DataFrame:
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.regexp_replace(c, pattern, by) for c in texts})
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    rows.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    _replaced(rows, r"\A(\\+N)\z", r"\\$1").write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
     """Read exported files back with the options they were written with."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return _replaced(spark.read.options(**CSV_OPTIONS).schema(schema).csv(path), r"\A\\(\\+N)\z", "$1")

@@ -119,21 +119,19 @@ def record_commits(spark: SparkSession, processed: DataFrame, group: str, out: s
     return rows
 
 
-def resume_and_commit(
-    spark: SparkSession, tables_dir: str, out: str, group: str = "csv-exporter", topic: str = DEFAULT_TOPIC
+def records_to_resume(
+    spark: SparkSession, tables_dir: str, commits_dir: str, group: str = "csv-exporter", topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Records the group still has to process (its stored commits plus those
-    recorded in `out`), then record their positions as processed."""
+    """Records the group still has to process, by its stored commits and those
+    that ``record_commits`` added to `commits_dir`.  Call that once they are
+    processed: a crash before it gives them again."""
     commits = read_table(spark, tables_dir, CONSUMER_COMMITS)
-    if _exists(spark, f"{out}/_SUCCESS"):
-        commits = commits.unionByName(spark.read.parquet(out).select(*commits.columns))
+    if _exists(spark, f"{commits_dir}/_SUCCESS"):
+        commits = commits.unionByName(spark.read.parquet(commits_dir).select(*commits.columns))
     records = distinct_records(
         read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "timestamp")
     )
-    todo = consumers.resume_from_commits(records, commits, group).checkpoint(eager=True)
-    if todo.count():
-        record_commits(spark, todo, group, out)
-    return todo
+    return consumers.resume_from_commits(records, commits, group).checkpoint(eager=True)
 
 
 def route_scored_requests(

@@ -2,8 +2,9 @@
 
 On a landed folder the job numbers offsets itself, after the partition's
 current end, the way a broker appends.  Each publish carries a batch id; the
-batch's base offset is recorded before any row is written, so re-running the
-same batch reuses it and appends only the identities not yet present.
+batch's offsets (base and count) are reserved before any row is written, so later
+batches number on after them, and re-running the same batch reuses them and appends
+only the identities not yet present.
 """
 
 from __future__ import annotations
@@ -41,11 +42,10 @@ def end_offset(spark: SparkSession, source: TopicSource, partition: int, at_leas
 
 
 def _ledger_floor(spark: SparkSession, ledger: str, partition: int) -> int:
-    """The largest base offset this publisher recorded for the partition: the
-    topic's end lies at or after it."""
+    """One past the last offset this publisher reserved for the partition."""
     if not _exists(spark, ledger):
         return 0
-    rows = spark.read.parquet(ledger).where(F.col("partition") == partition).agg(F.max("base_offset")).first()[0]
+    rows = spark.read.parquet(ledger).where(F.col("partition") == partition).agg(F.max(F.col("base_offset") + F.col("records"))).first()[0]
     return 0 if rows is None else int(rows)
 
 
@@ -60,23 +60,31 @@ def publish_records(
 ) -> int:
     """Append `records` (`key`, `value` and the `order` columns) to the topic.
 
-    Kafka: the broker numbers offsets.  Landed folder: offsets continue after
-    the partition's end in `order`; `ledger/batch_id=N` records the batch's base
-    offset first, and a re-run of batch N appends only missing identities.
-    Returns the number of rows appended.
+    Kafka: the broker numbers offsets; the batch is noted in the ledger once it is
+    sent, and not sent again after that.  Landed folder: offsets continue after
+    the partition's end in `order`; `ledger/batch_id=N` reserves the batch's
+    offsets first, and a re-run of batch N appends only missing identities.
+    Returns the number of rows appended, -1 for Kafka.
     """
+    marker = snapshot_path(ledger, batch_id)
+    noted = _exists(spark, f"{marker}/_SUCCESS")
+
+    def note(base: int, count: int) -> None:
+        row = spark.createDataFrame([(partition, base, count)], "partition int, base_offset long, records long")
+        row.write.mode("overwrite").parquet(marker)
+
     if source.is_kafka:
+        if noted:
+            return 0
         opts = {k: v for k, v in kafka_options(source, False).items() if k.startswith("kafka.")}
         records.select("key", "value").write.format("kafka").options(**opts).option("topic", source.topic).save()
+        note(0, 0)
         return -1
-    marker = snapshot_path(ledger, batch_id)
-    if _exists(spark, f"{marker}/_SUCCESS"):
+    if noted:
         base = spark.read.parquet(marker).first()["base_offset"]
     else:
         base = end_offset(spark, source, partition, _ledger_floor(spark, ledger, partition))
-        spark.createDataFrame([(partition, base)], "partition int, base_offset long").write.mode("overwrite").parquet(
-            marker
-        )
+        note(base, records.count())
     numbered = arrival_index(records.select("key", "value", *order), list(order), name="_seq")
     rows = numbered.select(
         "key",

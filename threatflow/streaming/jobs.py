@@ -49,31 +49,23 @@ def _write_snapshot(out: str):
 # ------------------------------------------------------------ console
 
 
+def print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a batch in full, fetching one partition at a time."""
+    print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+    for row in batch.toLocalIterator():
+        print(*row, sep=" | ", flush=True)
+
+
 def start_raw_console(
-    spark: SparkSession, source: TopicSource, checkpoint: str, trigger: dict | None = None, num_rows: int = 20
+    spark: SparkSession, source: TopicSource, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Print each batch's new records, key and value as text, untruncated."""
-    decoded = events.decode_envelope(read_topic_stream(spark, source))
-    writer = (
-        decoded.writeStream.outputMode("append")
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", num_rows)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start()
+    return for_each_batch(events.decode_envelope(read_topic_stream(spark, source)), print_rows, checkpoint, trigger)
 
 
-def start_console_aggregate(agg: DataFrame, checkpoint: str, trigger: dict | None = None, num_rows: int = 20):
+def start_console_aggregate(agg: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Print the whole aggregate after every batch (complete mode)."""
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", num_rows)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start()
+    return for_each_batch(agg, print_rows, checkpoint, trigger, "complete")
 
 
 # ------------------------------------------------------------ running aggregates
