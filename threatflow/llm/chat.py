@@ -80,22 +80,20 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= branches)
     )
-    # From each leaf, every distance to the root is a sum of powers of two, each one climb.
-    path = chosen.select(
-        "tree_id",
-        F.col("message_id").alias("leaf_id"),
-        "message_id",
-        "hops",
-        "rank",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("hops"))).alias("back"),
-    )
-    for k, climb in enumerate(climbs[:-1]):
-        step = climb.where(F.col("hops") == 2**k).select(
+    # From the longest climb down to single steps, each round adds the messages halfway
+    # between those found before, so every message of a path is joined once.
+    place = ["tree_id", "leaf_id", "rank", "hops"]
+    found = chosen.select(
+        "tree_id", F.col("message_id").alias("leaf_id"), "rank", "hops", "message_id", F.lit(0).cast("long").alias("back")
+    ).checkpoint()
+    for k in reversed(range(len(climbs) - 1)):
+        step = climbs[k].where(F.col("hops") == 2**k).select(
             F.col("tree_id").alias("t"), F.col("message_id").alias("m"), F.col("top").alias("up")
         )
-        taken = (F.col("back").bitwiseAND(F.lit(2**k)) > 0) & (F.col("tree_id") == F.col("t")) & (F.col("message_id") == F.col("m"))
-        path = path.join(step, taken, "left").withColumn("message_id", F.coalesce("up", "message_id")).drop("t", "m", "up")
-    return path.select("tree_id", "leaf_id", "message_id", (F.col("hops") - F.col("back")).alias("depth"), "rank")
+        below = found.where(F.col("back") + 2**k <= F.col("hops"))
+        above = below.join(step, (F.col("tree_id") == F.col("t")) & (F.col("message_id") == F.col("m")))
+        found = found.union(above.select(*place, "up", F.col("back") + 2**k).checkpoint())
+    return found.select("tree_id", "leaf_id", "message_id", (F.col("hops") - F.col("back")).alias("depth"), "rank")
 
 
 def _climb_on(climb: DataFrame) -> DataFrame:
