@@ -69,8 +69,12 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         ).checkpoint()
     ]
     rounds = climbs[0].count().bit_length()
-    while len(climbs) <= rounds and not climbs[-1].where(F.col("hops") == 2 ** (len(climbs) - 1)).isEmpty():
-        climbs.append(_climb_on(climbs[-1]).checkpoint())
+    while len(climbs) <= rounds:
+        reach = 2 ** (len(climbs) - 1)
+        ongoing = climbs[-1].where(F.col("hops") == reach)
+        if ongoing.isEmpty():
+            break
+        climbs.append(climbs[-1].where(F.col("hops") < reach).union(_climb_on(ongoing, climbs[-1])).checkpoint())
     reach = 2 ** (len(climbs) - 1)
     parents = linked.where(~is_root).select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = climbs[-1].where(F.col("hops") < reach).join(parents, ["tree_id", "message_id"], "left_anti")
@@ -96,16 +100,16 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     return found.select("tree_id", "leaf_id", "message_id", (F.col("hops") - F.col("back")).alias("depth"), "rank")
 
 
-def _climb_on(climb: DataFrame) -> DataFrame:
-    """Climbs twice as long: from each message on from where it has come."""
-    onward = climb.select(
+def _climb_on(ongoing: DataFrame, climbs: DataFrame) -> DataFrame:
+    """The `ongoing` climbs, each continued by the one from where it has come."""
+    onward = climbs.select(
         F.col("tree_id").alias("t"),
         F.col("message_id").alias("m"),
         F.col("top").alias("next_top"),
         F.col("hops").alias("next_hops"),
         F.col("total").alias("next_total"),
     )
-    return climb.join(onward, (F.col("tree_id") == F.col("t")) & (F.col("top") == F.col("m"))).select(
+    return ongoing.join(onward, (F.col("tree_id") == F.col("t")) & (F.col("top") == F.col("m"))).select(
         "tree_id",
         "message_id",
         F.col("next_top").alias("top"),
