@@ -45,33 +45,11 @@ def test_arrival_index_is_gapless_sort_order(spark):
     assert [got[(g, o)] for g, o, _ in expected] == list(range(len(rows)))
 
 
-def test_copy_dropping_strategies_agree(spark, odd_dir):
+def test_landed_copies_leave_one_row_for_each_record(spark, odd_dir):
     from threatflow.sources import drop_landed_copies, landed_topic, read_log
 
     log = read_log(spark, landed_topic(odd_dir))
-    results = {}
-    for strategy in ("colocate", "copies", "distinct"):
-        rows = drop_landed_copies(log, strategy=strategy).collect()
-        results[strategy] = sorted((tuple(r) for r in rows), key=repr)
-    assert results["colocate"] == results["copies"] == results["distinct"]
-    ids = [r[2:5] for r in results["copies"]]
+    rows = [tuple(r) for r in drop_landed_copies(log).collect()]
+    assert sorted(rows, key=repr) == sorted({tuple(r) for r in log.collect()}, key=repr)
+    ids = [r[2:5] for r in rows]
     assert len(ids) == len(set(ids)) < log.count()
-    tiny = sorted((tuple(r) for r in drop_landed_copies(log, strategy="copies", max_broadcast_copies=1).collect()), key=repr)
-    assert tiny == results["distinct"]
-
-
-def test_profile_through_copies_path_equals_default(spark, odd_dir):
-    from threatflow.operators import events, profiles
-    from threatflow.plans import batch
-    from threatflow.sources import drop_landed_copies, landed_topic, read_topic
-
-    raw = events.filter_kind(read_topic(spark, landed_topic(odd_dir)), "prediction_data")
-    raw = raw.select("topic", "partition", "offset", "value")
-    parsed = events.parse_events(drop_landed_copies(raw, strategy="copies"), fields=["ipaddress", "score"],
-                                 keep=["topic", "partition", "offset"], with_key=False)
-    got = {r["ipaddress"]: (r["count"], r["avg_score"]) for r in profiles.ip_profile(parsed).collect()}
-    exp = {r["ipaddress"]: (r["count"], r["avg_score"]) for r in batch.ip_profile(spark, odd_dir).collect()}
-    assert set(got) == set(exp)
-    for ip, (n, mean) in exp.items():
-        assert got[ip][0] == n
-        assert (mean is None and got[ip][1] is None) or abs(got[ip][1] - mean) <= 1e-9 * max(1.0, abs(mean))

@@ -6,9 +6,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as ref
-from threatflow.functions.codec import format_event_time, parse_event_time, payload_hash
+from threatflow.functions.codec import format_event_time, parse_event_time, parse_strict, payload_hash
 from threatflow.operators.events import parse_events
 from threatflow.plans import batch
 from threatflow.schema import ENVELOPE
@@ -88,6 +89,35 @@ def test_edge_values(spark):
     assert by[19]["score"] == -0.5 and by[19]["decode_payload"] == 'café "q" \n'
 
 
+# Made up for this test: values that begin with a whole JSON object but go on, or
+# that are JSON only to a lenient reader.
+NOT_ONE_OBJECT = [
+    '{"ipaddress":"a"}}',
+    '{"ipaddress":"a"}{"ipaddress":"b"}',
+    '{"ipaddress":"a"} {"ipaddress":"b"}',
+    '{"ipaddress":"a"},{"ipaddress":"b"}',
+    '{"ipaddress":"a"}],[{"ipaddress":"b"}',
+    '{"ipaddress":"a"},{"_end":"1"}],[{"ipaddress":"b"}',
+    '{"ipaddress":"a"} junk }',
+    '{"ipaddress":"a"}]',
+    "{'ipaddress':'a'}",
+    '{"ipaddress":"a"',
+    '{"ipaddress":"a',
+    "5",
+    "null",
+    " ",
+]
+
+
+def test_only_one_whole_object_counts(spark):
+    values = [v.encode() for v in NOT_ONE_OBJECT]
+    rows = parse_events(_envelope(spark, values), with_validity=True).collect()
+    assert [NOT_ONE_OBJECT[r["offset"]] for r in rows if r["is_object"] or r["ipaddress"] is not None] == []
+    texts = spark.createDataFrame([(v,) for v in [*NOT_ONE_OBJECT, ' {"a":[1,2]} ', "[1]", '{"a":NaN}', '{"a":1,"a":2}']], "t string")
+    read = texts.select("t", F.to_json(parse_strict("t")).alias("doc")).where("doc is not null").collect()
+    assert {r["t"]: r["doc"] for r in read} == {"5": "5", "null": "null", ' {"a":[1,2]} ': '{"a":[1,2]}', "[1]": "[1]"}
+
+
 def test_time_and_hash_functions(spark):
     df = spark.createDataFrame(
         [("2026-05-04 22:24:29.999999", "abc"), ("2024-03-10 02:30:00", ""), (None, None)], "t string, p string"

@@ -6,18 +6,18 @@ applies equally to batch and streaming DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threatflow.schema import EVENT_FIELDS, FLAG_FIELDS, TEXT_FIELDS
 
-CORRUPT = "_corrupt"
+END_MARK = "_end"
 
 # Wire time: `yyyy-MM-dd HH:mm:ss`, optionally with up to six fraction digits.
 WIRE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
-# A JSON text ends with its closing brace, optionally followed by JSON white space.
-_OBJECT_END = r"\}[\t\n\r ]*$"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -40,32 +40,49 @@ def blank_to_null(text: Column | str) -> Column:
     return F.nullif(_col(text), F.lit(""))
 
 
+def _single_json(text: Column, parse: Callable[[Column, Column], Column], first: Callable[[Column, Column], Column]) -> Column:
+    """Parse `text` as the first element of a JSON array that ends with a hash of `text`.
+
+    Spark's parsers ignore what follows a complete value.  The hash is the second
+    element only if `text` is one whole value: with text after it, the array holds
+    more elements, closes early or is malformed.  `first` takes the parsed array and
+    the hash; the array is bound by `transform`, so it is parsed once.
+    """
+    mark = F.xxhash64(text).cast("string")
+    return F.transform(F.array(parse(text, mark)), lambda parsed: first(parsed, mark))[0]
+
+
 def raw_event_schema(fields: list[str] | tuple[str, ...] = tuple(EVENT_FIELDS)) -> T.StructType:
-    """Parse schema: every wanted field as a variant, plus a corrupt-record slot.
+    """Parse schema: every wanted field as a variant, plus a slot for the end mark.
 
     Variants keep the JSON type of each field, so that a quoted number or a
     quoted boolean can be told apart from a real one.
     """
-    return T.StructType(
-        [T.StructField(f, T.VariantType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
-    )
+    return T.StructType([T.StructField(f, T.VariantType()) for f in fields] + [T.StructField(END_MARK, T.StringType())])
 
 
 def parse_raw(text: Column | str, fields=tuple(EVENT_FIELDS)) -> Column:
-    """Lenient JSON parse of `text` into a struct of variants (see raw_event_schema)."""
-    return F.from_json(_col(text), raw_event_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
-
+    """`text` as a struct of variants (see raw_event_schema); null unless it holds
+    exactly one JSON object, with white space around it allowed."""
+    schema = T.ArrayType(raw_event_schema(fields))
+    return _single_json(
+        _col(text),
+        lambda t, mark: F.from_json(
+            F.concat(F.lit("["), t, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]')), schema, {"allowSingleQuotes": "false"}
+        ),
+        lambda parsed, mark: F.when(F.get(parsed, F.lit(1))[END_MARK] == mark, F.get(parsed, F.lit(0))),
+    )
 
-def is_json_object(text: Column | str, raw: Column) -> Column:
-    """True when `text` holds exactly one JSON object (white space around allowed).
 
-    `raw` is ``parse_raw(text)``.  Arrays, scalars, truncated or malformed text
-    land in the corrupt-record slot; text after the closing brace is rejected.
-    """
-    return (
-        raw.isNotNull()
-        & raw[CORRUPT].isNull()
-        & _col(text).rlike(_OBJECT_END)
+def parse_strict(text: Column | str) -> Column:
+    """`text` as a variant; null unless it is exactly one strict JSON value (no bare
+    NaN, no field name repeated in an object)."""
+    return _single_json(
+        _col(text),
+        lambda t, mark: F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]'))),
+        lambda parsed, mark: F.when(
+            F.try_variant_get(parsed, "$[1]", "string") == mark, F.try_variant_get(parsed, "$[0]", "variant")
+        ),
     )
 
 
@@ -138,17 +155,16 @@ def encode_event(event: Column) -> Column:
 
 
 __all__ = [
-    "CORRUPT",
     "WIRE_TIME_PATTERN",
     "blank_to_null",
     "decode_text",
     "decode_text_lossy",
     "encode_event",
     "format_event_time",
-    "is_json_object",
     "json_type",
     "parse_event_time",
     "parse_raw",
+    "parse_strict",
     "payload_hash",
     "raw_event_schema",
     "typed_field",

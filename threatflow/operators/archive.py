@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatflow.functions.codec import decode_text
+from threatflow.functions.codec import decode_text, parse_strict
 from threatflow.operators.events import parse_events
-from threatflow.operators.quality import strict_document
 from threatflow.schema import EVENT_FIELDS, IDENTITY
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "key", "raw", "doc", "fields"]
@@ -25,7 +24,7 @@ def to_documents(records: DataFrame) -> DataFrame:
     """
     staged = records.select(
         *IDENTITY, decode_text("key").alias("key"), decode_text("value").alias("raw")
-    ).select("*", strict_document("raw").alias("_v"))
+    ).select("*", parse_strict("raw").alias("_v"))
     t = F.schema_of_variant("_v")
     is_obj, is_arr = t.startswith("OBJECT"), t.startswith("ARRAY")
     fields = F.when(is_obj, F.array_sort(F.map_keys(F.col("_v").cast("map<string,variant>")))).when(

@@ -9,11 +9,6 @@ from threatflow.operators.ordered import previous_values
 
 POSITION_KEYS = ["group_id", "topic", "partition"]
 
-# Positions hold one row per (group, topic, partition): bounded by how many
-# groups and partitions are configured, not by the data.  Still, broadcast
-# them only below this many rows; beyond it the join shuffles normally.
-MAX_BROADCAST_POSITIONS = 1_000_000
-
 
 def latest_commits(commits: DataFrame, group: str | None = None) -> DataFrame:
     """Each group's position per topic partition: the committed offset of its
@@ -25,46 +20,45 @@ def latest_commits(commits: DataFrame, group: str | None = None) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_POSITIONS) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def resume_from_commits(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Records the group still has to process: at or after its position in
     each partition; every record where it never committed."""
     pos = latest_commits(commits, group).select("topic", "partition", F.col("position").alias("resume_offset"))
-    j = records.select("topic", "partition", "offset", "timestamp").join(
-        _maybe_broadcast(pos), ["topic", "partition"], "left"
-    )
+    j = records.select("topic", "partition", "offset", "timestamp").join(pos, ["topic", "partition"], "left")
     return j.where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
 
 
 def consumer_lag(records: DataFrame, commits: DataFrame, topic: str) -> DataFrame:
     """Per group and partition of the topic: position, log end and records left.
 
-    Records meet the group positions of their partition through a broadcast
-    join (positions come from the commits table alone, so checking their size
-    costs nothing of the log) and are counted map-side; partitions where a
-    group never committed owe all their records, taken from the per-partition
-    aggregate.  The log is never shuffled row by row.
+    Each record is counted once, at the highest position of any group that it has
+    reached; a group is behind by the records counted at its own position or a higher
+    one.  A group that never committed on a partition owes all its records.
     """
-    parts = records.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("_records")
-    )
+    part = ["topic", "partition"]
     pos = latest_commits(commits.where(F.col("topic") == F.lit(topic)))
-    behind = (
-        records.select("topic", "partition", "offset")
-        .join(_maybe_broadcast(pos), ["topic", "partition"])
-        .groupBy(*POSITION_KEYS)
-        .agg(F.count_if(F.col("offset") >= F.col("position")).alias("_behind"))
+    # One row per partition, holding one position per group at most.
+    reached = pos.groupBy(*part).agg(F.collect_set("position").alias("positions"))
+    counts = (
+        records.join(reached, part, "left")
+        .select(*part, "offset", F.array_max(F.filter("positions", lambda p: p <= F.col("offset"))).alias("at"))
+        .groupBy(*part, "at")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last"))
+    )
+    parts = counts.groupBy(*part).agg(
+        (F.max("last") + 1).alias("end_offset"), F.sum("n").alias("records"), F.collect_list(F.struct("at", "n")).alias("counts")
     )
     # The list of known groups (bounded by how many consumer groups exist),
     # computed once as a scalar subquery and exploded on each partition row.
     known = commits.agg(F.array_sort(F.collect_set("group_id"))).scalar()
-    pairs = parts.select(F.explode(known).alias("group_id"), "topic", "partition", "end_offset", "_records")
-    out = pairs.join(pos, POSITION_KEYS, "left").join(behind, POSITION_KEYS, "left")
-    lag = F.when(F.col("position").isNull(), F.col("_records")).otherwise(F.coalesce(F.col("_behind"), F.lit(0)))
-    return out.select("group_id", "topic", "partition", "position", "end_offset", lag.alias("lag"))
+    pairs = parts.select(F.explode(known).alias("group_id"), *part, "end_offset", "records", "counts")
+    behind = F.aggregate(
+        F.filter("counts", lambda c: c["at"] >= F.col("position")), F.lit(0).cast("long"), lambda total, c: total + c["n"]
+    )
+    lag = F.when(F.col("position").isNull(), F.col("records")).otherwise(behind)
+    return pairs.join(pos, POSITION_KEYS, "left").select(
+        "group_id", "topic", "partition", "position", "end_offset", lag.alias("lag")
+    )
 
 
 def offset_resets(commits: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from threatflow.functions.codec import (
     blank_to_null,
     decode_text,
     decode_text_lossy,
-    is_json_object,
     parse_raw,
     typed_field,
     wire_time,
@@ -113,8 +112,7 @@ def parse_events(
         *(["key"] if with_key and "key" not in keep else []),
         decode_text(value_col).alias(_TEXT),
     ).select("*", parse_raw(_TEXT, tuple(raw_fields)).alias(_RAW))
-    valid = is_json_object(F.col(_TEXT), F.col(_RAW))
-    staged = staged.select("*", valid.alias(VALID))
+    staged = staged.select("*", F.col(_RAW).isNotNull().alias(VALID))
     raw, ok = F.col(_RAW), F.col(VALID)
     cols = list(keep)
     if with_key:

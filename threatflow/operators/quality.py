@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.addresses import address_form
-from threatflow.functions.codec import decode_text, is_json_object, parse_raw, payload_hash
+from threatflow.functions.codec import decode_text, parse_raw, parse_strict, payload_hash
 from threatflow.operators.events import observed
-from threatflow.operators.ordered import offset_bucket, previous_values
+from threatflow.operators.ordered import offset_bucket
 from threatflow.schema import IDENTITY, PRODUCER_UTC_OFFSET_HOURS
 
 def landed_duplicates(log: DataFrame) -> DataFrame:
@@ -49,37 +49,35 @@ def partition_offset_gaps(records: DataFrame, bucket_width: int = 1 << 20) -> Da
     range, transport time bounds, and records whose transport time is earlier
     than that of the record at the next lower offset present.
 
-    Partitions are very uneven, so the predecessor lookup runs per offset range
-    (see ``operators.ordered``) instead of a window over a whole partition.
+    Partitions are very uneven, so records are compared within offset ranges of
+    `bucket_width`; each range keeps its first and last time for its neighbours.
     """
-    with_prev = previous_values(
-        records.select("topic", "partition", "offset", "timestamp"),
-        group=["topic", "partition"],
-        order=["offset"],
-        cols=["timestamp"],
-        bucket=offset_bucket("offset", bucket_width),
-    )
-    return (
-        with_prev.groupBy("topic", "partition")
+    part = ["topic", "partition"]
+    in_range = Window.partitionBy(*part, "range").orderBy("offset")
+    ranges = (
+        records.select(*part, "offset", "timestamp", offset_bucket("offset", bucket_width).alias("range"))
+        .withColumn("before", F.lag("timestamp").over(in_range))
+        .groupBy(*part, "range")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.min("offset").alias("min_offset"),
             F.max("offset").alias("max_offset"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
-            F.count_if(F.col("timestamp") < F.col("prev_timestamp")).alias("backwards"),
-        )
-        .select(
-            "topic",
-            "partition",
-            "records",
-            "min_offset",
-            "max_offset",
-            (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("missing"),
-            "first_ts",
-            "last_ts",
-            "backwards",
+            F.count_if(F.col("timestamp") < F.col("before")).alias("backwards"),
+            F.min_by("timestamp", "offset").alias("head"),
+            F.max_by("timestamp", "offset").alias("tail"),
         )
+        .withColumn("before", F.lag("tail").over(Window.partitionBy(*part).orderBy("range")))
+    )
+    return ranges.groupBy(*part).agg(
+        F.sum("records").alias("records"),
+        F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"),
+        (F.max("max_offset") - F.min("min_offset") + 1 - F.sum("records")).alias("missing"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        (F.sum("backwards") + F.count_if(F.col("head") < F.col("before"))).alias("backwards"),
     )
 
 
@@ -94,7 +92,7 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("null_value"))
         .when(F.col("_text").isNull(), F.lit("invalid_utf8"))
-        .when(~is_json_object(F.col("_text"), F.col("_raw")), F.lit("not_object"))
+        .when(F.col("_raw").isNull(), F.lit("not_object"))
     )
     checked = staged.select(*IDENTITY, "key", "value", "timestamp", reason.alias("reason"))
     r = F.col("reason")
@@ -144,13 +142,6 @@ def late_events(
     )
 
 
-def strict_document(text_col: str = "raw"):
-    """The parsed variant of `text_col` when it is strict JSON (no bare NaN, no
-    repeated field name in an object, nothing after the value), else null."""
-    text = F.col(text_col)
-    return F.when(text.rlike(r"[\]\}][\t\n\r ]*$"), F.try_parse_json(text))
-
-
 def json_type_name(v) -> F.Column:
     """JSON type of a variant value: array, boolean, null, number, object, string."""
     t = F.schema_of_variant(v)
@@ -167,7 +158,7 @@ def json_type_name(v) -> F.Column:
 def document_field_inventory(records: DataFrame) -> DataFrame:
     """Top-level field names of strict JSON object values: how many records
     carry each, and the sorted JSON types it takes."""
-    docs = observed(records.select(strict_document("raw").alias("_doc")), "strict_documents")
+    docs = observed(records.select(parse_strict("raw").alias("_doc")), "strict_documents")
     docs = docs.where(F.schema_of_variant("_doc").startswith("OBJECT"))
     fields = docs.select(F.explode(F.col("_doc").cast("map<string,variant>")).alias("field", "_v"))
     return fields.groupBy("field").agg(
@@ -181,7 +172,7 @@ def inferred_value_schema(records: DataFrame) -> DataFrame:
     Spark's variant type text (fields sorted, types widened where values
     disagree), with the number of objects it was inferred from.  The merge is
     an aggregate with partial results, so it runs in one pass at any size."""
-    docs = observed(records.select(strict_document("raw").alias("_doc")), "strict_documents")
+    docs = observed(records.select(parse_strict("raw").alias("_doc")), "strict_documents")
     objects = docs.where(F.schema_of_variant("_doc").startswith("OBJECT"))
     return objects.agg(
         F.count(F.lit(1)).alias("objects"), F.schema_of_variant_agg("_doc").alias("schema")

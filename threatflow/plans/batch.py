@@ -269,13 +269,12 @@ def first_per_batch(
     """The old profiler's habit, reproduced on a replay: micro-batches are
     `batch_seconds` of transport time; only each batch's first record (by
     arrival) is kept, and the key filter runs after that."""
-    records = topic_records(spark, tables_dir, topic)
-    micros = F.lit(int(batch_seconds) * 1_000_000)
-    batched = records.withColumn("batch_id", F.floor(F.unix_micros("timestamp") / micros))
-    first = monitor.first_per_batch(batched, "batch_id")
-    return events.decode_envelope(events.filter_kind(first, key)).join(
-        first.select("batch_id", "topic", "partition", "offset"), ["topic", "partition", "offset"]
-    )
+    identity = ["topic", "partition", "offset"]
+    records = read_topic(spark, landed_topic(tables_dir, topic))
+    batch_id = F.floor(F.unix_micros("timestamp") / F.lit(int(batch_seconds) * 1_000_000)).alias("batch_id")
+    first = monitor.first_per_batch(records.select(*ARRIVAL_ORDER, "topic", batch_id), "batch_id")
+    kept = distinct_records(events.filter_kind(records, key).join(first.select(*identity), identity, "left_semi"))
+    return events.decode_envelope(kept).withColumn("batch_id", batch_id)
 
 
 # ---------------------------------------------------------------- stats
@@ -406,7 +405,7 @@ def replay_from_time(
     """Every record of each partition from its first record (by offset) whose
     transport time is at or after `start` (default: the log's midpoint); later
     offsets are kept even when their transport time is earlier."""
-    records = topic_records(spark, tables_dir, topic)
+    records = read_topic(spark, landed_topic(tables_dir, topic))
     s = resolve_start(records, start)
     # One row per partition: bounded by the topic's partition count.
     firsts = (
@@ -414,7 +413,7 @@ def replay_from_time(
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_from"))
     )
-    return (
+    return distinct_records(
         records.join(F.broadcast(firsts), ["topic", "partition"])
         .where(F.col("offset") >= F.col("_from"))
         .select(*ENVELOPE_COLUMNS)
@@ -436,10 +435,10 @@ def tail_topic(
 ) -> DataFrame:
     """Only the records published after a consumer first started at `start`
     (default: the log's midpoint)."""
-    records = topic_records(spark, tables_dir, topic)
+    records = read_topic(spark, landed_topic(tables_dir, topic))
     positions = tail_positions(records, resolve_start(records, start))
     # One row per partition: bounded by the topic's partition count.
-    return (
+    return distinct_records(
         records.join(F.broadcast(positions), ["topic", "partition"])
         .where(F.col("offset") >= F.col("start_offset"))
         .select(*ENVELOPE_COLUMNS)

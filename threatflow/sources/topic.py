@@ -149,53 +149,15 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return drop_landed_copies(df)
 
 
-# Copied identities are broadcast to drop copies only below this many rows
-# (about 30 bytes each); beyond it the rows are deduplicated by a shuffle.
-MAX_BROADCAST_COPIES = 5_000_000
-
-
-def drop_landed_copies(
-    df: DataFrame, strategy: str | None = None, max_broadcast_copies: int = MAX_BROADCAST_COPIES
-) -> DataFrame:
+def drop_landed_copies(df: DataFrame) -> DataFrame:
     """One row per record identity (topic, partition, offset) of `df`.
 
-    Landed copies of a record are identical rows, so whole-row ``distinct``
-    keeps exactly one per identity.  How it is done depends on the input
-    (``strategy`` forces one):
-
-    * ``"colocate"`` -- an input with fewer scan partitions than cores (a small
-      log, or one big row group) is hash-partitioned by identity over the
-      cores; copies meet in one task and ``distinct`` needs no further
-      exchange.  This also spreads the later parse over the cores.
-    * ``"copies"`` -- a large input: the copied identities are found with an
-      aggregate over the three identity columns only.  None: the rows are
-      returned as they are (a Kafka log never has copies).  Up to
-      `max_broadcast_copies`: they are broadcast, the other rows pass without
-      any shuffle, and only the copies are deduplicated.
-    * ``"distinct"`` -- more copies than that: whole-row ``distinct`` (one
-      shuffle of the rows).
+    Landed copies of a record are identical rows, so ``distinct`` keeps exactly one.
+    Rows are partitioned by identity alone, where copies meet; ``distinct`` then needs
+    no shuffle of its own, and a log in few large files is spread over the cluster
+    before it is parsed.
 
     Apply it to envelope rows before parsing, narrowed to the columns a job
-    needs, so that each value is parsed once and the shuffles stay small.
+    needs, so that each value is parsed once and the shuffle stays small.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if strategy is None:
-        strategy = "colocate" if df.rdd.getNumPartitions() < cores else "copies"
-    if strategy == "colocate":
-        return df.repartition(cores, *IDENTITY).distinct()
-    if strategy == "copies":
-        copies = (
-            df.groupBy(*IDENTITY)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
-            .select(*IDENTITY)
-        )
-        n = copies.count()
-        if n == 0:
-            return df
-        if n <= max_broadcast_copies:
-            marked = F.broadcast(copies)
-            single = df.join(marked, IDENTITY, "left_anti").select(*df.columns)
-            copied = df.join(marked, IDENTITY, "left_semi").select(*df.columns).distinct()
-            return single.unionByName(copied)
-    return df.distinct()
+    return df.repartition(*IDENTITY).distinct()
