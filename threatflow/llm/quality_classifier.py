@@ -32,7 +32,12 @@ def text_features(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     words = split_words(F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "))
     marks = F.regexp_extract_all(text, F.lit(r"([^\p{L}\p{N}\s]+)"), F.lit(1))
-    lines = F.split(text, "\n")
+    parts = F.struct(words.alias("words"), marks.alias("marks"), F.split(text, "\n").alias("lines"))
+    # Bound by `transform`, the parts are found once and not again for each share.
+    return F.transform(F.array(parts), lambda p: _features(text, p["words"], p["marks"], p["lines"]))[0]
+
+
+def _features(text: Column, words: Column, marks: Column, lines: Column) -> Column:
     share = lambda part, whole: part / (whole + 1)
     return F.struct(
         F.concat(words, marks).alias("tokens"),
