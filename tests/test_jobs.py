@@ -12,7 +12,7 @@ import pytest
 
 from tests import brute_force as ref
 from threatflow.operators import stats
-from threatflow.plans import batch
+from threatflow.plans import batch, streams
 
 UTC = dt.timezone.utc
 
@@ -425,3 +425,29 @@ def test_kind_mix_by_hour(spark, odd_dir):
     assert set(got) == set(per)
     for (h, k), n in per.items():
         assert got[(h, k)][0] == n and abs(got[(h, k)][1] - n / hours[h]) < 1e-12
+
+
+def test_simple_views_match_python(spark, odd_dir):
+    """Frequencies, means, chart series, flat events and the raw stream against a record-by-record parse."""
+    parsed = ref.parsed_records(f"{odd_dir}/topic_log.parquet")
+    ident = ["topic", "partition", "offset"]
+    key_of = lambda r: tuple(r[c] for c in ident)
+    scores = {}
+    for e in parsed:
+        if e["key"] == "prediction_data" and e["ipaddress"] is not None:
+            scores.setdefault(e["ipaddress"], []).append(e["score"])
+    assert {r["ipaddress"]: r["count"] for r in batch.ip_frequencies(spark, odd_dir).collect()} == {
+        ip: len(s) for ip, s in scores.items()
+    }
+    means = {r["ipaddress"]: r["avg_score"] for r in batch.ip_mean_scores(spark, odd_dir).collect()}
+    assert set(means) == set(scores)
+    for ip, found in scores.items():
+        usable = [s for s in found if s is not None and s == s]
+        assert ref.same(means[ip], sum(usable) / len(usable) if usable else None)
+    flat = {key_of(r): r for r in batch.flat_events(spark, odd_dir).collect()}
+    assert len(flat) == len(parsed) == batch.score_series(spark, odd_dir).count()
+    for e in parsed:
+        assert all(ref.same(flat[key_of(e)][f], e[f]) for f in ("time", "ipaddress", "score"))
+    raw = streams.raw_records(spark, odd_dir).collect()
+    assert len(raw) == len(parsed)
+    assert {key_of(r): r["key"] for r in raw} == {key_of(e): e["key"] for e in parsed}

@@ -121,6 +121,11 @@ def consumer_log_lines(spark: SparkSession, tables_dir: str, topic: str = DEFAUL
     return events.consumer_log_lines(topic_records(spark, tables_dir, topic))
 
 
+def flat_events(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Time, address and score of every record next to its identity and transport time."""
+    return events.flatten_events(topic_records(spark, tables_dir, topic))
+
+
 def event_marks(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = HIGH_SCORE_THRESHOLD
 ) -> DataFrame:
@@ -177,6 +182,20 @@ def ip_stats(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -
     return profiles.ip_stats(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=()))
 
 
+def ip_frequencies(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, key: str = PREDICTION_KIND
+) -> DataFrame:
+    """Records of one kind per known address."""
+    return profiles.ip_frequencies(topic_events(spark, tables_dir, topic, fields=["ipaddress"], kind=key, columns=()))
+
+
+def ip_mean_scores(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, key: str = PREDICTION_KIND
+) -> DataFrame:
+    """Mean usable score of one kind per known address."""
+    return profiles.ip_mean_scores(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], kind=key, columns=()))
+
+
 def top_ips(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, key: str = PREDICTION_KIND, n: int = TOP_IPS
 ) -> DataFrame:
@@ -250,6 +269,12 @@ def dashboard_chart_points(
     return monitor.chart_points(ev, n)
 
 
+def score_series(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """One chart point for every record, with the columns that order them."""
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], with_wire_time=True, columns=("timestamp",))
+    return monitor.score_series(ev)
+
+
 def dashboard_event_table(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = HIGH_SCORE_THRESHOLD
 ) -> DataFrame:

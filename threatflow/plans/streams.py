@@ -85,6 +85,13 @@ def latest_event_per_ip(spark: SparkSession, tables_dir: str, topic: str = DEFAU
     return read_delta_table(spark, f"{w}/out", ["ipaddress"])
 
 
+def raw_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Every record with key and value as text, as a stream appends it; the console prints the same rows."""
+    w = work_folder(spark, "raw-records")
+    _run(jobs.start_raw_table(spark, landed_topic(tables_dir, topic), f"{w}/out", f"{w}/ckpt", ONCE))
+    return spark.read.parquet(f"{w}/out")
+
+
 def document_archiver(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The document archive written by the archiving stream."""
     w = work_folder(spark, "document-archive")

@@ -198,6 +198,13 @@ def _append(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, part
     return with_trigger(writer, trigger).start(out)
 
 
+def start_raw_table(
+    spark: SparkSession, source: TopicSource, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the rows that the raw console prints to a table, written by the executors."""
+    return _append(events.decode_envelope(read_topic_stream(spark, source)), out, checkpoint, trigger)
+
+
 def start_document_archiver(
     spark: SparkSession,
     source: TopicSource,
@@ -387,6 +394,7 @@ __all__ = [
     "start_prediction_ip_profile",
     "start_quarantine",
     "start_raw_console",
+    "start_raw_table",
     "start_rolling_last_events",
     "start_running_ip_stats",
     "start_threat_csv_export",
