@@ -8,7 +8,6 @@ the transport.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,10 +86,12 @@ def _landed_reader(spark: SparkSession, streaming: bool):
     return reader.schema(ENVELOPE)
 
 
-def _stream_path(path: str) -> str:
+def _stream_path(spark: SparkSession, path: str) -> str:
     """A stream lists a folder.  A single landed file is given as a glob that
     matches only that file (its last character as a one-letter class)."""
-    if os.path.isfile(path):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(found) and fs.getFileStatus(found).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -127,7 +128,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     reader = _landed_reader(spark, True)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    df = reader.parquet(_stream_path(source.path)).where(F.col("topic") == F.lit(source.topic))
+    df = reader.parquet(_stream_path(spark, source.path)).where(F.col("topic") == F.lit(source.topic))
     if source.dedupe_delay:
         # Copies are matched within a window of read time, which only grows:
         # a watermark on transport time would drop real records that land
