@@ -113,6 +113,9 @@ def test_rules_keep_clean_documents(spark):
     assert kept.columns == rows.columns
     counts = {r.quality: r["count"] for r in kept.groupBy("quality").count().collect()}
     assert counts == {1: 4800}
+    # A short text under the id of a clean one goes alone.
+    shared = spark.createDataFrame([(1, "too short", "s1", "en", None)], rows.schema)
+    assert quality_rules.keep_good(rows.union(shared), rows.select("doc_id", "quality")).count() == 4800
     few = rows.limit(20)
     assert quality_rules.keep_good(few, few.select("doc_id", "quality")).count() == 20
 

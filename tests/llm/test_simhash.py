@@ -76,5 +76,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [2, 9, None]
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    long = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, long), (4, long + " end"), (4, "a text of its own"), (4, "a text of its own"), (None, long), (7, "one more text")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, long), (4, "a text of its own"), (7, "one more text")]
+
+
 def test_empty_table(spark):
     assert simhash_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert drop_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0

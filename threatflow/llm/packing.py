@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from threatflow.llm.numbering import number_within
 from threatflow.session import stored
@@ -45,6 +46,24 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    """The slower encoder that reads the file itself."""
+    return Tokenizer.from_file(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The token ids of a whole text.
+
+    The fast encoder refuses texts with about a million blanks in a row; the
+    slower one takes those and gives the same ids.
+    """
+    try:
+        return load_encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """(`doc_id`, `piece`, `start`, `length`, `ids`) for the tokens of each row's `text`, null being empty.
 
@@ -55,12 +74,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoding = load_encoding(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
-        return pa.array(
-            [encoding.encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() + end for t in texts.to_pylist()],
-            pa.binary(),
-        )
+        return pa.array([token_ids(t, vocabulary).astype("<u4").tobytes() + end for t in texts.to_pylist()], pa.binary())
 
     tokens = docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
     total = (F.octet_length("ids") / 4).cast("long")

@@ -193,10 +193,20 @@ def fit_cutoffs(measured: DataFrame, measures: str, stratum: str, labels: DataFr
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The rows of `docs` (`doc_id`, `text` and `stratum`) that the rules keep.
 
-    If rows share a `doc_id` and one is rejected, all of them go.
+    Different texts under one `doc_id` are judged each by itself.
     """
-    measured = text_measures(docs.select("doc_id", F.col(stratum).alias("stratum"), "text"), "text", "measures").drop("text")
-    measured = stored(measured, "text-measures")
+    keyed = docs.select("doc_id", F.col(stratum).alias("stratum"), "text", F.xxhash64("text").alias("text_hash"))
+    measured = stored(text_measures(keyed, "text", "measures").drop("text"), "text-measures")
     judged = judge(measured, "measures", "stratum", fit_cutoffs(measured, "measures", "stratum", labels))
-    rejected = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("rejected_id")), "rejected")
-    return docs.join(rejected, docs.doc_id.eqNullSafe(rejected.rejected_id), "left_anti")
+    rejected = stored(
+        judged.where(~F.col("kept")).select(
+            F.col("doc_id").alias("rejected_id"), "stratum", F.col("text_hash").alias("rejected_hash")
+        ),
+        "rejected",
+    )
+    same = (
+        docs.doc_id.eqNullSafe(rejected.rejected_id)
+        & docs[stratum].eqNullSafe(rejected.stratum)
+        & (F.xxhash64(docs.text) == rejected.rejected_hash)
+    )
+    return docs.join(rejected, same, "left_anti")

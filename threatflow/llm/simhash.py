@@ -108,23 +108,39 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     whole group has none.  Repeated rows are returned as often as they came.
     """
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    parts = fingerprint_groups(prints, max_bits)
+    least = parts.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = parts.join(least, "component").select("fingerprint", "component_id")
+    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(`fingerprint`, `first_id`, `component`) for each distinct fingerprint of `doc_id` and `fingerprint` rows."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     parts = connected_components(fingerprint_links(distinct, max_bits), "a", "b")
-    grouped = distinct.join(parts, distinct.fingerprint == parts.node, "left").select(
+    return distinct.join(parts, distinct.fingerprint == parts.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = grouped.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of `docs` with one document of each group of near copies.
 
-    The document with the smallest `doc_id` stays, once if its row is repeated.
+    The document with the smallest `doc_id` stays, once if its row is repeated;
+    one without `doc_id` stays only if its whole group has none.  Different texts
+    under one `doc_id` are documents of their own.
     """
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return (
-        docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    text_hash = F.xxhash64("text")
+    prints = stored(
+        docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
+        "fingerprints",
     )
+    # The first document of each fingerprint, then of each group.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    parts = fingerprint_groups(prints, max_bits).select("fingerprint", "component")
+    kept = firsts.join(parts, "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text_hash.alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
