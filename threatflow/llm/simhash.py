@@ -140,7 +140,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
     parts = fingerprint_groups(prints, max_bits).select("fingerprint", "component")
     kept = firsts.join(parts, "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
-    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text_hash.alias("text_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+    # Keys that are never null let both steps below use the same partitions.
+    key = lambda doc_id: F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
+    kept = kept.select(key("first.doc_id").alias("key"), F.col("first.text_hash").alias("text_hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key("doc_id").alias("key"), text_hash.alias("text_hash"))
+    return rows.join(kept, ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"]).select("row.*")
