@@ -21,20 +21,22 @@ from threatflow.session import stored
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, max_copies: int) -> DataFrame:
-    """(`source`, `source_size`, `target`, `budget`) from rows of `source` and `size`.
+    """(`source`, `queue`, `source_size`, `target`, `budget`) from rows of `source` and `size`.
 
     Sources by code point, null last, weigh `weights`, repeating.  They share
     `budget` times the total size by weight; none gets more than `max_copies`
     times its size, and what that leaves is shared by the others.  The returned
-    `budget` is in words.  One task handles this table of one row per source.
+    `budget` is in words, `queue` numbers the sources from 1.  One
+    task handles this table of one row per source.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("queue", F.row_number().over(by_name))
     weighed = totals.select(
         "source",
+        "queue",
         "source_size",
         (F.col("source_size") * max_copies).cast("double").alias("most"),
-        F.get(F.lit([float(w) for w in weights]), F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))).alias("weight"),
+        F.get(F.lit([float(w) for w in weights]), F.pmod(F.col("queue") - 1, F.lit(len(weights)))).alias("weight"),
     )
     # With the sources that fill up first capped one after another, the share per
     # weight that spends the budget is the largest that any number of caps gives.
@@ -46,6 +48,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, ma
     shared = weighed.withColumn("share", left / open_weight)
     return shared.select(
         "source",
+        "queue",
         "source_size",
         F.least("most", F.max("share").over(everything) * F.col("weight")).alias("target"),
         total.alias("budget"),
@@ -72,8 +75,8 @@ def mix_schedule(
     order = F.xxhash64("doc_id", F.lit(seed))
     queued = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("place", order)
     queued = queued.withColumn("part", F.floor((F.col("place") / 2.0**64 + 0.5) * buckets))
-    queued = add_starts(queued, ["source"], "part", F.sum("size").alias("words"), "words", "earlier")
-    in_part = Window.partitionBy("source", "part").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    queued = add_starts(queued, ["queue"], "part", F.sum("size").alias("words"), "words", "earlier")
+    in_part = Window.partitionBy("queue", "part").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     sent = queued.withColumn("sent", F.col("earlier") + F.sum("size").over(in_part))
     copies = sent.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_copies - 1)))).withColumn(
         "finish", F.coalesce(F.try_divide(F.col("copy") * F.col("source_size") + F.col("sent"), F.col("target")), F.lit(0.0))

@@ -18,7 +18,8 @@ def number_within(
     Every group is cut into `buckets` by a hash of the `order` columns, rows are
     numbered inside a bucket, and each bucket starts where the one before it
     ends.  So no task sees a whole group, and the numbers depend only on the
-    rows.  Rows equal in all `order` columns take neighbouring numbers.
+    rows.  Rows equal in all `order` columns take neighbouring numbers.  Groups
+    must not be null.
     """
     bucket, start, rows = (free_name(df, c) for c in ("bucket", "start", "rows"))
     dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
@@ -35,7 +36,8 @@ def add_starts(
     """Add `start`: the total `amount` of the group's earlier buckets.
 
     `amount` is an aggregate named `amount_name`.  The table of totals has one
-    row per group and bucket.  Null groups count as groups.
+    row per group and bucket.  Groups must not be null: plain equality lets a
+    window over group and bucket use the join's partitions, so rows move once.
     """
     before = Window.partitionBy(*groups).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     starts = df.groupBy(*groups, bucket).agg(amount)
@@ -45,6 +47,6 @@ def add_starts(
         *[F.col(c).alias(o) for c, o in zip(keys, other)],
         F.coalesce(F.sum(amount_name).over(before), F.lit(0)).alias(start),
     )
-    same = [F.col(c).eqNullSafe(F.col(o)) for c, o in zip(keys, other)]
+    same = [F.col(c) == F.col(o) for c, o in zip(keys, other)]
     joined = df.join(starts, on=same, how="inner")
     return joined.drop(*other)

@@ -163,5 +163,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         ids, at = sequences[run] + in_run // each[run], offsets[run] + in_run % each[run] * length
         return pa.StructArray.from_arrays([pa.array(ids), pa.array(at)], ["sequence_id", "offset"])
 
-    numbered = number_within(pieces, ["length"], ["doc_id", "piece"], "nth")
+    # Buckets of the commonest length stay small enough to sort in one task.
+    buckets = max(256, max(counts.values(), default=0) // 20_000)
+    numbered = number_within(pieces, ["length"], ["doc_id", "piece"], "nth", buckets)
     return numbered.withColumn("place", place(F.col("length"), F.col("nth"))).select(*pieces.columns, "place.*")
