@@ -22,6 +22,28 @@ from pyspark.sql import functions as F
 # Short phrases, by label.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
+# The parts that make up the BSD licences.
+BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain the
+    above copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2.<<endOptional>>
+    Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the distribution. """
+BSD_ADVERTISING = """<<beginOptional>>3.<<endOptional>> All advertising materials mentioning features or use of this software
+    must display the following acknowledgement: This product includes software developed by
+    <<var;name="developer";original="the organization";match=".{1,20}">> """
+BSD_NAMES = """<<beginOptional>>{number}.<<endOptional>> Neither the name of
+    <<var;name="owner";original="the copyright holder";match=".{{1,20}}">> nor the names of
+    <<var;name="whose";original="its";match=".{{1,3}}">> contributors may be used to endorse or promote products derived from
+    this software without specific prior written permission. """
+BSD_END = """THIS SOFTWARE IS PROVIDED BY <<var;name="provider";original="THE COPYRIGHT HOLDERS AND CONTRIBUTORS";match=".{1,20}">>
+    "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY
+    AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+    <<var;name="holder";original="THE COPYRIGHT HOLDER OR CONTRIBUTORS";match=".{1,20}">> BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+    IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+    SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 # Templates of licence statements and licence texts, by label.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -36,18 +58,29 @@ TEMPLATES = {
         <<var;name="version";original="3";match=".{1,2}">><<endOptional>>""",
     "isc": """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any
         purpose with or without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+        notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND
+        <<var;name="author";original="THE AUTHOR";match=".{1,12}">> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+        <<var;name="holder";original="THE AUTHOR";match=".{1,12}">> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+        CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION
+        OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+        THIS SOFTWARE.""",
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of
         <<var;name="software";original="this software and associated documentation files";match=".{1,12}">>
         (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
         copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
         this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all
-        copies or substantial portions of the Software.""",
+        copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+        EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+        <<var;name="holders";original="THE AUTHORS OR COPYRIGHT HOLDERS";match=".{1,12}">> BE LIABLE FOR ANY CLAIM, DAMAGES
+        OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH
+        THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     "mit-notice": "under the <<beginOptional>>terms of the<<endOptional>> MIT License",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must
-        retain the above copyright notice, this list of conditions and the following disclaimer.""",
+    "bsd-2-clause": BSD_START + BSD_END,
+    "bsd-3-clause": BSD_START + BSD_NAMES.format(number=3) + BSD_END,
+    "bsd-4-clause": BSD_START + BSD_ADVERTISING + BSD_NAMES.format(number=4) + BSD_END,
 }
 
 SEPARATORS = bytes(b for b in range(0x80) if not chr(b).isalnum())
