@@ -120,6 +120,12 @@ def test_rules_keep_clean_documents(spark):
     assert quality_rules.keep_good(few, few.select("doc_id", "quality")).count() == 20
 
 
+def test_rules_need_few_labels(spark):
+    rows = spark.createDataFrame(list(made_up_documents(400)), "doc_id long, text string, source string, lang string, quality int")
+    kept = quality_rules.keep_good(rows, rows.select("doc_id", "quality"))
+    assert {r.quality: r["count"] for r in kept.groupBy("quality").count().collect()} == {1: 320}
+
+
 def test_classifier_on_unseen_documents(spark):
     rows = [*made_up_documents(800), (None, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int")

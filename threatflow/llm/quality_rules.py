@@ -2,13 +2,14 @@
 
 Fixed base rules reject very short and very repetitive texts.  Further rules
 compare shares of a text (symbols, capitals, repeated words, repeated lines)
-with cutoffs found per stratum, such as a language.  A cutoff counts as safe when
-the good labelled documents it would reject are so few that a true rate of false
-rejection above the allowed one is ruled out by the exact binomial distribution.
-The allowed rate is divided among the measures, the allowed error among all
-strata and measures; cutoffs are tested from the loosest on until one fails, which
-needs no further correction.  Of the safe cutoffs, each rule takes the one that
-best separates bad from good documents, the loosest if several do, or none.
+with cutoffs found per stratum, such as a language.  The rules of a stratum are
+proven together: the number of its good labelled documents alone fixes how many of
+them may lie at or beyond the cutoffs, so that the exact binomial distribution rules
+out a higher true rate of false rejection than allowed.  These places are dealt to
+the measures in turn, and the allowed error is divided among the strata.  As this
+holds for the strictest cutoffs within those places, it holds for all looser ones:
+each rule takes the one that best separates bad from good documents, the loosest if
+several do, or none.  With few good documents only the first measures get a place.
 """
 
 from __future__ import annotations
@@ -153,11 +154,16 @@ def safe_cutoffs(labelled: DataFrame, max_false: float = 0.02, error: float = 0.
         F.sum("bad").over(group).alias("bad"),
     )
     strata = tried.withColumn("number", F.dense_rank().over(Window.orderBy("stratum")))
-    tests = strata.withColumn("tests", F.max("number").over(Window.partitionBy()) * len(MEASURES))
-    rate = max_false / len(MEASURES)
+    tests = strata.withColumn("tests", F.max("number").over(Window.partitionBy()))
+    # A cutoff that rejects k good documents needs k + 1 places.  Dealt in turn, this
+    # measure's last one comes after so many others of all measures.
+    turn = F.array_position(F.array(*map(F.lit, MEASURES)), F.col("measure")) - 1
+    places_before = F.col("good_lost") * len(MEASURES) + turn
     gain = F.coalesce(F.try_divide("bad_caught", "bad"), F.lit(0.0)) - F.try_divide("good_lost", "good")
     safe = tests.where(
-        (binomial_tail(F.col("good_lost"), F.col("good"), rate) <= error / F.col("tests")) & (gain > 0)
+        (places_before < F.col("good"))
+        & (binomial_tail(places_before, F.col("good"), max_false) <= error / F.col("tests"))
+        & (gain > 0)
     )
     best = lambda m: F.max_by(F.when(F.col("measure") == m, F.col("cutoff")), F.when(F.col("measure") == m, F.struct(gain, "cutoff")))
     return safe.groupBy("stratum").agg(*[best(m).alias(m) for m in MEASURES])
