@@ -18,16 +18,17 @@ def number_within(
     Every group is cut into `buckets` by a hash of the `order` columns, rows are
     numbered inside a bucket, and each bucket starts where the one before it
     ends.  So no task sees a whole group, and the numbers depend only on the
-    rows.  Rows equal in all `order` columns take neighbouring numbers.  Groups
-    must not be null.
+    rows.  Rows equal in all `order` columns take neighbouring numbers.  Null
+    groups count like others.
     """
-    bucket, start, rows = (free_name(df, c) for c in ("bucket", "start", "rows"))
-    dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    bucket, start, rows, group = (free_name(df, c) for c in ("bucket", "start", "rows", "group"))
+    # A struct is never null itself, and equal to another with nulls in the same places.
+    dealt = df.withColumn(group, F.struct(*groups)).withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
     return add_starts(
-        dealt, groups, bucket, F.count(F.lit(1)).alias(rows), rows, start
+        dealt, [group], bucket, F.count(F.lit(1)).alias(rows), rows, start
     ).withColumn(
-        name, F.col(start) + F.row_number().over(Window.partitionBy(*groups, bucket).orderBy(*order)) - 1
-    ).drop(bucket, start)
+        name, F.col(start) + F.row_number().over(Window.partitionBy(group, bucket).orderBy(*order)) - 1
+    ).drop(bucket, start, group)
 
 
 def add_starts(
