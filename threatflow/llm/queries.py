@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatflow.llm import chat, embeddings, licenses, mixing, packing, quality_classifier, quality_rules, sharding, simhash, warc
+from threatflow.llm import chat, embeddings, licenses, mixing, packing, quality_classifier, quality_rules, repeats, sharding, simhash, warc
 from threatflow.llm.words import count_words
 from threatflow.session import stored, work_folder
 
@@ -153,3 +153,15 @@ def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     judged = quality_classifier.judge_documents(docs, labels, host=F.col("source"), path=F.col("lang"), keep=["doc_id"])
     return judged.select("doc_id", "verdict.*")
+
+
+def passage_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once every string of 400 bytes that occurs twice in the corpus is cut out."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return repeats.cut_repeats(docs, length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
