@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatflow.llm import chat, embeddings, licenses, mixing, packing, quality_classifier, quality_rules, repeats, sharding, simhash, warc
+from threatflow.llm import chat, embeddings, lexical, licenses, mixing, negatives, packing, quality_classifier, quality_rules, repeats, sharding, simhash, warc
 from threatflow.llm.words import count_words
 from threatflow.session import stored, work_folder
 
@@ -165,3 +165,16 @@ def passage_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return lexical.best_documents(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), k=50)
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with every seventh one mislabelled to make close ones."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
