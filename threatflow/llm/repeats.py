@@ -36,11 +36,11 @@ COVERS = {7: (1, 2, 4), 133: (1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121)}
 
 STEP = 1 << 18  # places fingerprinted at a time
 BUCKET = 1 << 21  # entries that a bucket may have on average
-SAMPLE_KEY, SUFFIX_KEY = 5, 8  # bytes of a fingerprint that are sent, besides its bucket
+SAMPLE_KEY, SUFFIX_KEY = 5, 7  # bytes of a fingerprint that are sent, besides its bucket
 
 
 def cut_repeats(
-    documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 1 << 22
+    documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 1 << 21
 ) -> DataFrame:
     """One row per document: its id, `n_bytes`, the `removed` runs and the `kept` bytes.
 
@@ -87,7 +87,7 @@ def cut_repeats(
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int, overlap: int) -> Iterator[pa.RecordBatch]:
     """Texts in blocks of about `block_bytes`; a longer text in pieces that each hold the next `overlap` bytes too."""
     block = TaskContext.get().partitionId() << 33
-    codec = pa.Codec("zstd")
+    codec = pa.Codec("zstd", compression_level=6)  # blocks are shuffled twice
     for batch in batches:
         sizes = pc.binary_length(batch.column("text")).to_numpy()
         short = batch.filter(pa.array(sizes <= block_bytes))
@@ -217,7 +217,8 @@ class _Search:
             starts = starts[starts < row["own"]]
         starts = starts[starts + self.length <= _end(ends, starts)]
         bucket = fingerprints(text, starts, self.length, seed=1) >> np.uint64(64 - self.bits[1])
-        return starts, _Entries(bucket, fingerprints(text, starts, self.length, seed=2), self.bits[1])
+        key = fingerprints(text, starts, self.length, seed=2) >> np.uint64(64 - 8 * SUFFIX_KEY)
+        return starts, _Entries(bucket, key, self.bits[1])
 
     def removed(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The bytes of a block, the ends of its texts, and first and past-the-last place of each removed run."""
