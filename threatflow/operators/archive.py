@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.codec import decode_text, parse_strict
 from threatflow.operators.events import parse_events
 from threatflow.schema import EVENT_FIELDS, IDENTITY
+from threatflow.session import stored
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "key", "raw", "doc", "fields"]
 
@@ -47,12 +48,30 @@ def missing_from_archive(records: DataFrame, archive: DataFrame) -> DataFrame:
 
 def dedupe_archive(archive: DataFrame) -> DataFrame:
     """One document per identity: the earliest archived copy (smallest doc_id
-    on ties).  ``min_by`` reduces copies before the shuffle."""
-    cols = ["doc_id", "body", "archived_at"]
-    first = archive.groupBy(*IDENTITY).agg(
-        F.min_by(F.struct(*cols), F.struct("archived_at", "doc_id")).alias("d")
+    on ties).  The others are listed first, so bodies stay where they are."""
+    surplus = stored(_by_age(archive).where("age > 1").select("doc_id"), "surplus-documents")
+    return archive.join(surplus, "doc_id", "left_anti").select("doc_id", *IDENTITY, "body", "archived_at")
+
+
+def _by_age(archive: DataFrame) -> DataFrame:
+    """Documents without their bodies; `age` 1 is the first archived one of its record."""
+    order = Window.partitionBy(*IDENTITY).orderBy("archived_at", "doc_id")
+    return archive.select("doc_id", *IDENTITY, "archived_at").withColumn("age", F.row_number().over(order))
+
+
+def complete_history(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """The event of every record in the log or the archive, with its `source`.
+
+    The log wins, even if its value can't be parsed; of several documents the first
+    archived one counts.  Documents to add are chosen by identity alone, and each text
+    that is used is parsed once.
+    """
+    wanted = _by_age(archive).where("age = 1").join(records.select(*IDENTITY), IDENTITY, "left_anti").select("doc_id")
+    added = archive.join(stored(wanted, "wanted-documents"), "doc_id", "left_semi")
+    texts = records.select(*IDENTITY, F.lit("log").alias("source"), "value").union(
+        added.select(*IDENTITY, F.lit("archive"), F.col("body").cast("binary"))
     )
-    return first.select("d.doc_id", *IDENTITY, "d.body", "d.archived_at")
+    return parse_events(texts, keep=[*IDENTITY, "source"], with_key=False)
 
 
 def archive_fidelity(archive: DataFrame, records: DataFrame) -> DataFrame:

@@ -18,45 +18,8 @@ from threatflow.functions.labels import (
     rule_status,
     severity,
 )
-from threatflow.schema import ARRIVAL_ORDER, CHART_POINTS, FLAG_FIELDS, HIGH_SCORE_THRESHOLD, PLOT_EVENTS
-from threatflow.session import ensure_checkpoint_dir
-
-_PART = "_part"
-_MID = "_mid"
-
-
-def arrival_index(
-    df: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, name: str = "seq", with_total: bool = False
-) -> DataFrame:
-    """Gapless 0-based position of every row in `order` (a total order).
-
-    A window over all rows would move the table into one task.  Instead the
-    rows are range-partitioned and sorted, the sorted table is checkpointed
-    (so partition contents are fixed, also after an executor loss), each
-    partition is counted, and the prefix sums of those counts -- one row per
-    partition, a size bounded by the shuffle partition count -- are broadcast
-    back.  A row's position is its partition's offset plus its index inside
-    the partition.  With ``with_total`` a `total` column holds the row count.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
-        df.orderBy(*order)
-        .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MID))
-        .checkpoint(eager=True)
-    )
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(_PART)
-    offsets = counts.select(
-        _PART,
-        (F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_start"),
-        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
-    )
-    local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    out = tagged.join(F.broadcast(offsets), _PART).withColumn(name, F.col("_start") + local)
-    cols = [c for c in df.columns] + [name] + (["_total"] if with_total else [])
-    out = out.select(*cols)
-    return out.withColumnRenamed("_total", "total") if with_total else out
-
+from threatflow.operators.ordered import arrival_index
+from threatflow.schema import ARRIVAL_ORDER, CHART_POINTS, FLAG_FIELDS, HIGH_SCORE_THRESHOLD, IDENTITY, PLOT_EVENTS
 
 def _ranked_last(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """The last `n` rows in `order`, with `rank` 1 (oldest of them) to n."""
@@ -106,8 +69,9 @@ def chart_points(
 
 
 def score_series(events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, time_col: str = "wire_time") -> DataFrame:
-    """One chart point per event with its order columns; no resampling."""
-    return events.select(F.col(time_col).alias("time"), "score", "ipaddress", *order)
+    """One chart point per event, numbered by `seq` in arrival order; no resampling."""
+    points = events.select("topic", *order, F.col(time_col).alias("time"), "score", "ipaddress")
+    return arrival_index(points, order).select("seq", *IDENTITY, "time", "score", "ipaddress")
 
 
 def event_table(

@@ -18,7 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatflow.schema import ARRIVAL_ORDER
+from threatflow.session import ensure_checkpoint_dir, stored
+
 BUCKET = "_bucket"
+_PART = "_part"
+_MID = "_mid"
 
 
 def offset_bucket(offset: Column | str = "offset", width: int = 1 << 20) -> Column:
@@ -84,3 +89,38 @@ def running_sum(
     totals = totals.select(*group, BUCKET, F.coalesce(F.sum("_t").over(wb), F.lit(0)).alias("_before"))
     out = inner.join(totals, [*group, BUCKET], "left")
     return out.withColumn(name, F.col("_before") + F.col("_inner")).drop("_v", "_inner", "_before", BUCKET)
+
+
+def arrival_index(
+    df: DataFrame, order: Sequence[Column | str] = ARRIVAL_ORDER, name: str = "seq", with_total: bool = False
+) -> DataFrame:
+    """Gapless 0-based position of every row in `order` (a total order).
+
+    A window over all rows would move the table into one task.  Instead the
+    rows are written (sorting samples them first, and a parse would run twice),
+    range-partitioned and sorted, the sorted table is checkpointed
+    (so partition contents are fixed, also after an executor loss), each
+    partition is counted, and the prefix sums of those counts -- one row per
+    partition, a size bounded by the shuffle partition count -- are broadcast
+    back.  A row's position is its partition's offset plus its index inside
+    the partition.  With ``with_total`` a `total` column holds the row count.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (
+        stored(df, "unnumbered")
+        .orderBy(*order)
+        .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MID))
+        .checkpoint(eager=True)
+    )
+    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(_PART)
+    offsets = counts.select(
+        _PART,
+        (F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_start"),
+        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+    )
+    local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)
+    out = tagged.join(F.broadcast(offsets), _PART).withColumn(name, F.col("_start") + local)
+    cols = [c for c in df.columns] + [name] + (["_total"] if with_total else [])
+    out = out.select(*cols)
+    return out.withColumnRenamed("_total", "total") if with_total else out

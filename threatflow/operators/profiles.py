@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.labels import is_high
+from threatflow.operators.ordered import arrival_index
 from threatflow.schema import TOP_IPS
 
 
@@ -47,13 +48,10 @@ def ip_stats(events: DataFrame) -> DataFrame:
 
 
 def ip_frequencies(events: DataFrame) -> DataFrame:
-    """Records per known address, most frequent first."""
-    return (
-        events.where(F.col("ipaddress").isNotNull())
-        .groupBy("ipaddress")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.desc("count"), "ipaddress")
-    )
+    """Records per known address, ranked from 1 by count, then address."""
+    counts = events.where(F.col("ipaddress").isNotNull()).groupBy("ipaddress").agg(F.count(F.lit(1)).alias("count"))
+    ranked = arrival_index(counts, [F.desc("count"), F.asc("ipaddress")], name="before")
+    return ranked.select((F.col("before") + 1).alias("rank"), "ipaddress", "count")
 
 
 def ip_mean_scores(events: DataFrame) -> DataFrame:

@@ -1,0 +1,80 @@
+"""Payload texts that resemble each other."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threatflow.functions.codec import payload_hash
+from threatflow.operators.stats import any_flag
+from threatflow.session import stored
+
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def rule_evasions(events: DataFrame, least: float = 0.8, size: int = 4) -> DataFrame:
+    """Payloads that no rule flagged, each with the flagged one it resembles most.
+
+    Similarity is the share of common pieces: distinct runs of `size` characters, A-Z in lower
+    case.  Two texts that share enough of them also share one among the rarest of each.  So
+    only texts that meet in such a piece are compared, and all that could be similar do meet.
+    Texts with the same pieces are compared as one.
+    """
+    payloads = stored(
+        events.where(F.col("origin_payload").isNotNull())
+        .groupBy("origin_payload", "ipaddress")
+        .agg(F.count(F.lit(1)).alias("events"), F.max(any_flag()).alias("caught"))
+        .groupBy("origin_payload")
+        .agg(F.sum("events").alias("events"), F.count("ipaddress").alias("distinct_ips"), F.max("caught").alias("caught")),
+        "payloads",
+    )
+    lowered = F.translate("origin_payload", UPPER, UPPER.lower())
+    starts = F.sequence(F.lit(1), F.length("origin_payload") - size + 1)
+    pieces = F.array_sort(F.array_distinct(F.transform(starts, lambda at: F.substring(lowered, at, F.lit(size)))))
+    texts = stored(
+        payloads.where(F.length("origin_payload") >= size)
+        .select("origin_payload", "caught", pieces.alias("pieces"))
+        .withColumn("form", payload_hash(F.to_json("pieces"))),
+        "payload-pieces",
+    )
+    # The smallest caught text stands for all caught ones with the same pieces.
+    forms = stored(
+        texts.groupBy("form").agg(
+            F.first("pieces").alias("pieces"),
+            F.min(F.when(F.col("caught"), F.col("origin_payload"))).alias("caught_payload"),
+            F.min("caught").alias("all_caught"),
+        ),
+        "payload-forms",
+    )
+    each = forms.select("form", F.size("pieces").alias("n"), F.explode("pieces").alias("piece"))
+    spread = each.groupBy("piece").agg(F.count(F.lit(1)).alias("found_in"))
+    rare = (
+        each.join(spread, "piece")
+        .groupBy("form", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("found_in", "piece"))).alias("ordered"))
+        .select("form", "n", F.explode(F.slice("ordered", 1, F.col("n") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1)).alias("rare"))
+        .select("form", "n", "rare.piece")
+    )
+    sides = forms.select("form", F.col("caught_payload").isNotNull().alias("has_caught"), "all_caught")
+    rare = stored(rare.join(sides, "form"), "rare-pieces")
+    missed = rare.where(~F.col("all_caught")).select(F.col("form").alias("missed"), F.col("n").alias("n_missed"), "piece")
+    caught = rare.where("has_caught").select(F.col("form").alias("caught"), F.col("n").alias("n_caught"), "piece")
+    sized = F.least("n_missed", "n_caught") >= least * F.greatest("n_missed", "n_caught") - 1e-9
+    met = missed.join(caught, "piece").where(sized).select("missed", "caught").distinct()
+    side = lambda name, *more: forms.select(F.col("form").alias(name), F.col("pieces").alias(f"{name}_pieces"), *more)
+    common = F.size(F.array_intersect("missed_pieces", "caught_pieces"))
+    share = common / (F.size("missed_pieces") + F.size("caught_pieces") - common)
+    best = (
+        met.join(side("missed"), "missed")
+        .join(side("caught", "caught_payload"), "caught")
+        .select("missed", "caught_payload", share.alias("similarity"))
+        .where(F.col("similarity") >= least)
+        .groupBy("missed")
+        .agg(F.min(F.struct((-F.col("similarity")).alias("far"), "caught_payload")).alias("best"))
+    )
+    return (
+        texts.where(~F.col("caught"))
+        .join(best, F.col("form") == F.col("missed"))
+        .join(payloads.drop("caught"), "origin_payload")
+        .select("origin_payload", "best.caught_payload", (-F.col("best.far")).alias("similarity"), "events", "distinct_ips")
+    )

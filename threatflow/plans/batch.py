@@ -2,20 +2,33 @@
 
 Each job is ``job(spark, tables_dir, **params) -> DataFrame``: it reads the
 tables it needs from `tables_dir`, composes sources and operators, and returns
-a lazy DataFrame.  Record copies landed twice are dropped after the job has
-narrowed its columns, so the identity shuffle only moves what is used.
+a lazy DataFrame.  Reading a topic gives each record once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatflow.functions.codec import decode_text
-from threatflow.operators import archive, consumers, events, monitor, profiles, publish, quality, stats
+from threatflow.operators import (
+    archive,
+    company,
+    consumers,
+    events,
+    monitor,
+    profiles,
+    publish,
+    quality,
+    reputation,
+    similar,
+    stats,
+    thresholds,
+)
 from threatflow.schema import (
     ARRIVAL_ORDER,
     CHART_POINTS,
@@ -34,7 +47,7 @@ from threatflow.sources import (
     DOCUMENT_ARCHIVE,
     IP_PROFILE_STATE,
     SCORED_REQUESTS,
-    distinct_records,
+    drop_landed_copies,
     landed_topic,
     read_log,
     read_table,
@@ -58,14 +71,13 @@ def topic_events(
 
     Columns: identity, the record `columns` asked for (any of `timestamp`,
     `key` as text, `is_object`), `wire_time` when asked, and the requested
-    event fields.  Landed copies are dropped from the envelope rows narrowed
-    to what the job needs, before the parse, so each value is parsed once.
+    event fields.
     """
-    records = events.filter_kind(read_topic(spark, landed_topic(tables_dir, topic)), kind)
+    records = read_topic(spark, landed_topic(tables_dir, topic), kind)
     keep = ["topic", "partition", "offset", *(["timestamp"] if "timestamp" in columns else [])]
     raw = records.select(*keep, *(["key"] if "key" in columns else []), "value")
     parsed = events.parse_events(
-        distinct_records(raw),
+        raw,
         fields=fields,
         keep=keep,
         with_key="key" in columns,
@@ -80,7 +92,7 @@ def topic_events(
 
 def topic_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The whole retained topic as envelope rows, each record identity once."""
-    return read_topic(spark, landed_topic(tables_dir, topic), distinct=True)
+    return read_topic(spark, landed_topic(tables_dir, topic))
 
 
 # ---------------------------------------------------------------- records
@@ -97,7 +109,7 @@ def filter_kind_records(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, key: str = PREDICTION_KIND
 ) -> DataFrame:
     """Envelope rows of one record kind (exact key bytes)."""
-    return distinct_records(events.filter_kind(read_topic(spark, landed_topic(tables_dir, topic)), key))
+    return read_topic(spark, landed_topic(tables_dir, topic), key)
 
 
 def blank_to_null_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -136,7 +148,7 @@ def event_marks(
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per record, why its value cannot be an event (null when it can)."""
-    records = distinct_records(read_topic(spark, landed_topic(tables_dir, topic)))
+    records = read_topic(spark, landed_topic(tables_dir, topic))
     return quality.quarantine_reasons(records).select("topic", "partition", "offset", "reason")
 
 
@@ -250,6 +262,46 @@ def latest_event_per_ip(
     return monitor.latest_event_per_ip(ev, threshold=threshold)
 
 
+def request_reputation(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per scored request, what was known of its address when it came in."""
+    ev = topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=("timestamp",))
+    requests, state = (read_table(spark, tables_dir, t) for t in (SCORED_REQUESTS, IP_PROFILE_STATE))
+    return reputation.request_reputation(requests, ev, state)
+
+
+def score_drift_by_ip(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per address and day, how far its mean score moved from the seven days before."""
+    return reputation.score_drift(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=("timestamp",)))
+
+
+def coordinated_addresses(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, minutes: float = 10) -> DataFrame:
+    """Groups of addresses that send the same suspicious payload within minutes."""
+    fields = ["ipaddress", "origin_payload", "score", "rbd_xss", "rbd_sqli", "rbd_unknown"]
+    return company.coordinated_addresses(topic_events(spark, tables_dir, topic, fields=fields, columns=("timestamp",)), minutes)
+
+
+def address_risk(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Each address rated by its own scores and by those who send the same payloads."""
+    return company.address_risk(topic_events(spark, tables_dir, topic, fields=["ipaddress", "origin_payload", "score"], columns=()))
+
+
+def attack_networks(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, one_in: int = 100) -> DataFrame:
+    """The networks behind high-severity events that are worth blocking."""
+    return thresholds.attack_networks(topic_events(spark, tables_dir, topic, fields=["ipaddress", "score"], columns=()), one_in)
+
+
+def alert_threshold_sweep(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """What each alert threshold from 0 to 100 would raise, catch and miss."""
+    fields = ["ipaddress", "score", "rbd_xss", "rbd_sqli", "rbd_unknown"]
+    return thresholds.threshold_sweep(topic_events(spark, tables_dir, topic, fields=fields, columns=()))
+
+
+def rule_evasions(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, least: float = 0.8) -> DataFrame:
+    """Payloads that no rule flagged although they resemble a flagged one."""
+    fields = ["ipaddress", "origin_payload", "rbd_xss", "rbd_sqli", "rbd_unknown"]
+    return similar.rule_evasions(topic_events(spark, tables_dir, topic, fields=fields, columns=()), least)
+
+
 # ---------------------------------------------------------------- monitors
 
 
@@ -298,7 +350,7 @@ def first_per_batch(
     records = read_topic(spark, landed_topic(tables_dir, topic))
     batch_id = F.floor(F.unix_micros("timestamp") / F.lit(int(batch_seconds) * 1_000_000)).alias("batch_id")
     first = monitor.first_per_batch(records.select(*ARRIVAL_ORDER, "topic", batch_id), "batch_id")
-    kept = distinct_records(events.filter_kind(records, key).join(first.select(*identity), identity, "left_semi"))
+    kept = events.filter_kind(records, key).join(first.select(*identity), identity, "left_semi")
     return events.decode_envelope(kept).withColumn("batch_id", batch_id)
 
 
@@ -362,17 +414,13 @@ def address_forms(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
 
 def document_field_inventory(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Top-level JSON field names actually sent, with record counts and types."""
-    records = distinct_records(
-        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "value")
-    )
+    records = read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "value")
     return quality.document_field_inventory(records.select(decode_text("value").alias("raw")))
 
 
 def inferred_value_schema(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The schema actually sent, merged over every strict JSON object value."""
-    records = distinct_records(
-        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "value")
-    )
+    records = read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "value")
     return quality.inferred_value_schema(records.select(decode_text("value").alias("raw")))
 
 
@@ -388,27 +436,25 @@ def landed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retry_duplicates(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Producer retries: identical records at several offsets of a partition."""
     records = read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "key", "value")
-    return quality.retry_duplicates(distinct_records(records))
+    return quality.retry_duplicates(records)
 
 
 def kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic and key text with first and last transport times."""
-    log = read_log(spark, landed_topic(tables_dir)).select("topic", "partition", "offset", "key", "timestamp")
-    return quality.kind_counts(distinct_records(log))
+    log = drop_landed_copies(read_log(spark, landed_topic(tables_dir))).select("topic", "partition", "offset", "key", "timestamp")
+    return quality.kind_counts(log)
 
 
 def kind_mix_by_hour(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per transport-time hour, each record kind's records and share."""
-    records = distinct_records(
-        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "key", "timestamp")
-    )
+    records = read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "key", "timestamp")
     return quality.kind_mix_by_hour(records)
 
 
 def partition_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: offset range, missing offsets, time running backwards."""
-    log = read_log(spark, landed_topic(tables_dir)).select("topic", "partition", "offset", "timestamp")
-    return quality.partition_offset_gaps(distinct_records(log))
+    log = drop_landed_copies(read_log(spark, landed_topic(tables_dir))).select("topic", "partition", "offset", "timestamp")
+    return quality.partition_offset_gaps(log)
 
 
 def resolve_start(records: DataFrame, start: str | dt.datetime | None) -> F.Column:
@@ -438,7 +484,7 @@ def replay_from_time(
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_from"))
     )
-    return distinct_records(
+    return (
         records.join(F.broadcast(firsts), ["topic", "partition"])
         .where(F.col("offset") >= F.col("_from"))
         .select(*ENVELOPE_COLUMNS)
@@ -463,7 +509,7 @@ def tail_topic(
     records = read_topic(spark, landed_topic(tables_dir, topic))
     positions = tail_positions(records, resolve_start(records, start))
     # One row per partition: bounded by the topic's partition count.
-    return distinct_records(
+    return (
         records.join(F.broadcast(positions), ["topic", "partition"])
         .where(F.col("offset") >= F.col("start_offset"))
         .select(*ENVELOPE_COLUMNS)
@@ -475,7 +521,7 @@ def tail_topic(
 
 def consumer_lag(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """How far each consumer group is behind on each partition."""
-    records = distinct_records(read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset"))
+    records = read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset")
     return consumers.consumer_lag(records, read_table(spark, tables_dir, CONSUMER_COMMITS), topic)
 
 
@@ -483,9 +529,7 @@ def resume_from_commits(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, group: str = "csv-exporter"
 ) -> DataFrame:
     """Records a consumer group still has to process after a stop."""
-    records = distinct_records(
-        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "timestamp")
-    )
+    records = read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "timestamp")
     return consumers.resume_from_commits(records, read_table(spark, tables_dir, CONSUMER_COMMITS), group)
 
 
@@ -513,9 +557,15 @@ def dedupe_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.dedupe_archive(read_table(spark, tables_dir, DOCUMENT_ARCHIVE))
 
 
+def complete_event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event of the retained log and, where the log no longer has it, of the archive."""
+    log = read_topic(spark, replace(landed_topic(tables_dir), topic=None))
+    return archive.complete_history(log, read_table(spark, tables_dir, DOCUMENT_ARCHIVE))
+
+
 def archive_fidelity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each archived document still says what its log record says."""
-    log = distinct_records(read_log(spark, landed_topic(tables_dir)).select("topic", "partition", "offset", "value"))
+    log = drop_landed_copies(read_log(spark, landed_topic(tables_dir))).select("topic", "partition", "offset", "value")
     return archive.archive_fidelity(read_table(spark, tables_dir, DOCUMENT_ARCHIVE), log)
 
 
@@ -535,6 +585,15 @@ def publish_scored_requests(
     return publish.to_topic_records(evs, key, topic)
 
 
+def publish_missing_requests(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, key: str = THREAT_KIND
+) -> DataFrame:
+    """Scored requests that an interrupted publishing run left out; ``sinks.topic.publish_missing`` sends them."""
+    held = topic_events(spark, tables_dir, topic, kind=key, objects_only=True, columns=())
+    missing = publish.missing_requests(read_table(spark, tables_dir, SCORED_REQUESTS), held)
+    return missing.select("request_id", "received_at", "client_ip")
+
+
 def scored_request_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which fields of each scored request would go out null, NaN or out of range."""
     return quality.scored_request_checks(read_table(spark, tables_dir, SCORED_REQUESTS))

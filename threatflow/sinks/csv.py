@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatflow.operators.monitor import arrival_index
+from threatflow.operators.ordered import arrival_index
 from threatflow.schema import ARRIVAL_ORDER, WIRE_EVENT
 
 # Options for writing and reading back the same rows: quotes are escaped by

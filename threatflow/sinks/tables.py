@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatflow.files import batch_folders, exists
 from threatflow.operators import archive, consumers, profiles, publish, quality
 from threatflow.operators.events import parse_events
 from threatflow.schema import DEFAULT_TOPIC, THREAT_KIND
-from threatflow.sinks.topic import _exists
 from threatflow.sources import (
     CONSUMER_COMMITS,
     DOCUMENT_ARCHIVE,
     IP_PROFILE_STATE,
     SCORED_REQUESTS,
-    distinct_records,
     landed_topic,
     read_table,
     read_topic,
@@ -29,22 +28,6 @@ from threatflow.streaming.runner import snapshot_path
 STATE_COLUMNS = ["ipaddress", "event_count", "scored_count", "score_sum", "first_seen", "last_seen"]
 
 
-def _versions(spark: SparkSession, out: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")
-        ):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
 def _commit(spark: SparkSession, folder: str) -> None:
     """Mark a version folder complete (written after all of its parts)."""
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{folder}/_COMMITTED")
@@ -58,7 +41,7 @@ def merge_state_once(spark: SparkSession, tables_dir: str, out: str, topic: str
     positions, so running it again adds nothing.  Positions are one row per
     partition, so they are broadcast.  Returns the new state.
     """
-    versions = _versions(spark, out)
+    versions = batch_folders(spark, out, "_COMMITTED")
     if versions:
         last = snapshot_path(out, versions[-1])
         state = spark.read.parquet(f"{last}/state")
@@ -71,7 +54,7 @@ def merge_state_once(spark: SparkSession, tables_dir: str, out: str, topic: str
         records = records.join(F.broadcast(merged), ["topic", "partition"], "left").where(
             F.col("merged_offset").isNull() | (F.col("offset") > F.col("merged_offset"))
         )
-    unique = distinct_records(records.select("topic", "partition", "offset", "timestamp", "value"))
+    unique = records.select("topic", "partition", "offset", "timestamp", "value")
     events = parse_events(unique, fields=["ipaddress", "score"], with_key=False)
     new_state = profiles.merge_ip_profiles(state, events).select(*STATE_COLUMNS)
     seen = records.groupBy("topic", "partition").agg(F.max("offset").alias("merged_offset"))
@@ -87,9 +70,9 @@ def merge_state_once(spark: SparkSession, tables_dir: str, out: str, topic: str
 def append_missing_documents(spark: SparkSession, tables_dir: str, out: str, topic: str = DEFAULT_TOPIC) -> int:
     """Append to `out` an archive row for every record that neither the stored
     archive nor `out` holds yet (by identity); a re-run appends nothing."""
-    records = read_topic(spark, landed_topic(tables_dir, topic), distinct=True)
+    records = read_topic(spark, landed_topic(tables_dir, topic))
     stored = read_table(spark, tables_dir, DOCUMENT_ARCHIVE).select("topic", "partition", "offset")
-    if _exists(spark, f"{out}/_SUCCESS"):
+    if exists(spark, f"{out}/_SUCCESS"):
         stored = stored.unionByName(spark.read.parquet(out).select("topic", "partition", "offset"))
     rows = archive.missing_from_archive(records, stored).checkpoint(eager=True)
     count = rows.count()
@@ -126,11 +109,9 @@ def records_to_resume(
     that ``record_commits`` added to `commits_dir`.  Call that once they are
     processed: a crash before it gives them again."""
     commits = read_table(spark, tables_dir, CONSUMER_COMMITS)
-    if _exists(spark, f"{commits_dir}/_SUCCESS"):
+    if exists(spark, f"{commits_dir}/_SUCCESS"):
         commits = commits.unionByName(spark.read.parquet(commits_dir).select(*commits.columns))
-    records = distinct_records(
-        read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "timestamp")
-    )
+    records = read_topic(spark, landed_topic(tables_dir, topic)).select("topic", "partition", "offset", "timestamp")
     return consumers.resume_from_commits(records, commits, group).checkpoint(eager=True)
 
 

@@ -14,25 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatflow.operators.monitor import arrival_index
-from threatflow.schema import ENVELOPE_COLUMNS, IDENTITY
-from threatflow.sources.topic import TopicSource, kafka_options, read_log
+from threatflow.files import batch_folders, exists
+from threatflow.operators.events import VALID, parse_events
+from threatflow.operators.ordered import arrival_index
+from threatflow.operators.publish import assemble_events, missing_requests, to_topic_records
+from threatflow.schema import ENVELOPE_COLUMNS, IDENTITY, THREAT_KIND
+from threatflow.sources.topic import TopicSource, kafka_options, read_log, read_topic
 from threatflow.streaming.runner import snapshot_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def end_offset(spark: SparkSession, source: TopicSource, partition: int, at_least: int = 0) -> int:
     """One past the largest offset of a landed topic partition (0 when empty).
 
     Only offsets from `at_least` on are read: the filter reaches the Parquet
     scan, whose offset statistics skip older row groups.
     """
-    if not _exists(spark, source.path):
+    if not exists(spark, source.path):
         return at_least
     log = read_log(spark, source).where(
         (F.col("topic") == source.topic) & (F.col("partition") == partition) & (F.col("offset") >= at_least)
@@ -43,7 +40,7 @@ def end_offset(spark: SparkSession, source: TopicSource, partition: int, at_leas
 
 def _ledger_floor(spark: SparkSession, ledger: str, partition: int) -> int:
     """One past the last offset this publisher reserved for the partition."""
-    if not _exists(spark, ledger):
+    if not exists(spark, ledger):
         return 0
     rows = spark.read.parquet(ledger).where(F.col("partition") == partition).agg(F.max(F.col("base_offset") + F.col("records"))).first()[0]
     return 0 if rows is None else int(rows)
@@ -67,7 +64,7 @@ def publish_records(
     Returns the number of rows appended, -1 for Kafka.
     """
     marker = snapshot_path(ledger, batch_id)
-    noted = _exists(spark, f"{marker}/_SUCCESS")
+    noted = exists(spark, f"{marker}/_SUCCESS")
 
     def note(base: int, count: int) -> None:
         row = spark.createDataFrame([(partition, base, count)], "partition int, base_offset long, records long")
@@ -94,7 +91,7 @@ def publish_records(
         (F.lit(base) + F.col("_seq")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    if _exists(spark, source.path):
+    if exists(spark, source.path):
         present = read_log(spark, source).where(
             (F.col("topic") == source.topic) & (F.col("partition") == partition) & (F.col("offset") >= base)
         ).select(*IDENTITY)
@@ -106,3 +103,16 @@ def publish_records(
     if count:
         rows.write.mode("append").parquet(source.path)
     return count
+
+
+def publish_missing(spark: SparkSession, scored: DataFrame, source: TopicSource, ledger: str, key: str = THREAT_KIND) -> int:
+    """Finish an interrupted publishing run: append the events of those scored requests that
+    the landed topic does not hold yet.
+
+    What a stopped run did append is found in the topic, so a re-run never repeats it.
+    Returns the number of records appended.
+    """
+    held = parse_events(read_topic(spark, source, key), with_key=False, with_validity=True).where(VALID)
+    missing = missing_requests(scored, held)
+    records = to_topic_records(assemble_events(missing), key, source.topic, keep=("request_id",))
+    return publish_records(spark, records, source, max(batch_folders(spark, ledger), default=-1) + 1, ledger)

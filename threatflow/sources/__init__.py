@@ -12,7 +12,6 @@ from threatflow.sources.tables import (
 )
 from threatflow.sources.topic import (
     TopicSource,
-    distinct_records,
     drop_landed_copies,
     kafka_options,
     kafka_package,
@@ -28,7 +27,6 @@ __all__ = [
     "SCORED_REQUESTS",
     "TOPIC_LOG",
     "TopicSource",
-    "distinct_records",
     "drop_landed_copies",
     "kafka_options",
     "kafka_package",

@@ -13,10 +13,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatflow.files import is_file
 from threatflow.schema import DEFAULT_TOPIC, ENVELOPE, ENVELOPE_COLUMNS, IDENTITY
-
+from threatflow.session import stored
 
 _READ_AT = "_read_at"
+_ROW, _KEPT = "_row", "_kept"
 
 
 @dataclass(frozen=True)
@@ -25,23 +27,25 @@ class TopicSource:
 
     * ``path``: folder (or single file) of landed envelope rows in Parquet.
     * ``bootstrap_servers``: Kafka brokers; used instead of ``path`` when set.
-    * ``topic``: the topic to read; landed folders may hold several topics.
+    * ``topic``: the topic to read; landed folders may hold several topics, of
+      which None reads all.
     * ``max_files_per_trigger`` / ``max_offsets_per_trigger``: rate limits for
       streams over files or Kafka.
     * ``min_partitions``: Kafka only; split topic partitions into at least
       this many Spark tasks (set it to the cluster's core count).
-    * ``dedupe_delay``: landed folders may hold a record twice (same
-      identity).  Streams drop a copy read within this much processing time
-      of the first (state is kept that long per identity); Kafka never
-      delivers an offset twice, so it is skipped there.  Batch reads drop
-      copies exactly.
+    * ``clean``: the folder holds each record once, as ``streaming.landing``
+      writes it.  Other landed folders may hold a record twice (same identity).
+    * ``dedupe_delay``: on such folders, streams drop a copy read within this much
+      processing time of the first (state is kept that long per identity).  Batch
+      reads drop all copies.  Kafka never delivers an offset twice.
     """
 
     path: str | None = None
-    topic: str = DEFAULT_TOPIC
+    topic: str | None = DEFAULT_TOPIC
     bootstrap_servers: str | None = None
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
+    clean: bool = False
     dedupe_delay: str | None = "1 day"
     min_partitions: int | None = None
     kafka_options: dict = field(default_factory=dict)
@@ -89,11 +93,15 @@ def _landed_reader(spark: SparkSession, streaming: bool):
 def _stream_path(spark: SparkSession, path: str) -> str:
     """A stream lists a folder.  A single landed file is given as a glob that
     matches only that file (its last character as a one-letter class)."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(found) and fs.getFileStatus(found).isFile():
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    return f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
+
+
+def landed_rows(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """A stream of all rows of a landed folder, copies and every topic included."""
+    reader = _landed_reader(spark, True)
+    if source.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
+    return reader.parquet(_stream_path(spark, source.path))
 
 
 def read_log(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -107,17 +115,28 @@ def read_log(spark: SparkSession, source: TopicSource) -> DataFrame:
     return _landed_reader(spark, False).parquet(source.path)
 
 
-def read_topic(spark: SparkSession, source: TopicSource, distinct: bool = False) -> DataFrame:
-    """Bounded scan of one topic from earliest to latest, envelope columns.
+def read_topic(spark: SparkSession, source: TopicSource, kind: str | None = None) -> DataFrame:
+    """Bounded scan of one topic from earliest to latest, each record once.
 
-    With ``distinct=True`` each record identity appears once (see
-    ``drop_landed_copies``).  Narrow the columns first when a job needs few:
-    ``drop_landed_copies(read_topic(...).select(...))``.
+    With `kind`, only records whose key bytes equal it.  A log in few files is
+    spread over the cluster, as its records are parsed next.
     """
     df = read_log(spark, source)
-    if not source.is_kafka:
-        df = df.where(F.col("topic") == F.lit(source.topic))
-    return drop_landed_copies(df) if distinct else df
+    if source.is_kafka:
+        return of_kind(df, kind)
+    df = of_kind(df if source.topic is None else df.where(F.col("topic") == F.lit(source.topic)), kind)
+    cores = spark.sparkContext.defaultParallelism
+    few = df.rdd.getNumPartitions() < cores
+    df = df.select(*ENVELOPE_COLUMNS) if source.clean else drop_landed_copies(df)
+    return df.repartition(cores, *IDENTITY) if few else df
+
+
+def of_kind(df: DataFrame, kind: str | None) -> DataFrame:
+    """Records whose key bytes equal the UTF-8 bytes of `kind`; all for None.
+
+    The comparison is on the binary key, so that it reaches the scan.
+    """
+    return df if kind is None else df.where(F.col("key") == F.lit(kind.encode("utf-8")))
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -125,11 +144,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     if source.is_kafka:
         df = spark.readStream.format("kafka").options(**kafka_options(source, True)).load()
         return df.select(*ENVELOPE_COLUMNS)
-    reader = _landed_reader(spark, True)
-    if source.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    df = reader.parquet(_stream_path(spark, source.path)).where(F.col("topic") == F.lit(source.topic))
-    if source.dedupe_delay:
+    df = landed_rows(spark, source).select(*ENVELOPE_COLUMNS).where(F.col("topic") == F.lit(source.topic))
+    if source.dedupe_delay and not source.clean:
         # Copies are matched within a window of read time, which only grows:
         # a watermark on transport time would drop real records that land
         # late, while this one never drops anything but a repeated identity.
@@ -142,23 +158,21 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     return df
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record identity: ``drop_landed_copies`` for batch frames;
-    streams drop copies at the source (see ``read_topic_stream``)."""
-    if df.isStreaming:
-        return df
-    return drop_landed_copies(df)
+def row_place() -> F.Column:
+    """A number for the place of each row in its file."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
 def drop_landed_copies(df: DataFrame) -> DataFrame:
-    """One row per record identity (topic, partition, offset) of `df`.
-
-    Landed copies of a record are identical rows, so ``distinct`` keeps exactly one.
-    Rows are partitioned by identity alone, where copies meet; ``distinct`` then needs
-    no shuffle of its own, and a log in few large files is spread over the cluster
-    before it is parsed.
+    """One row per record identity (topic, partition, offset) of rows read from files.
 
-    Apply it to envelope rows before parsing, narrowed to the columns a job
-    needs, so that each value is parsed once and the shuffle stays small.
+    A first pass over the identities alone finds records that were landed more than
+    once and the copy to keep; the others are then left out by their place in the files.
+    Values are read once, and Spark can leave them where they are: the list of copied
+    records is written before it is joined, so its size is known.
     """
-    return df.repartition(*IDENTITY).distinct()
+    placed = df.withColumn(_ROW, row_place())
+    copied = placed.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("n"), F.min(_ROW).alias(_KEPT)).where(F.col("n") > 1)
+    copied = stored(copied.drop("n"), "copied-records")
+    kept = F.col(_KEPT).isNull() | (F.col(_KEPT) == F.col(_ROW))
+    return placed.join(copied, IDENTITY, "left").where(kept).select(*df.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threatflow.files import batch_folders, exists
 from threatflow.operators import archive, events, monitor, profiles, stats
 from threatflow.operators.quality import event_instant
 from threatflow.schema import (
@@ -27,7 +28,7 @@ from threatflow.schema import (
     PRODUCER_UTC_OFFSET_HOURS,
     THREAT_KIND,
 )
-from threatflow.sinks.csv import CSV_OPTIONS
+from threatflow.sinks.csv import export_rows, write_csv
 from threatflow.sources.topic import TopicSource, read_topic_stream
 from threatflow.streaming.runner import for_each_batch, snapshot_path, with_trigger
 
@@ -132,21 +133,8 @@ def write_changes(out: str):
 
 
 def _previous_version(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                ids.append(n)
-    if not ids:
-        return None
-    return spark.read.parquet(snapshot_path(out, max(ids)))
+    earlier = [n for n in batch_folders(spark, out) if n < batch_id]
+    return spark.read.parquet(snapshot_path(out, earlier[-1])) if earlier else None
 
 
 def start_persist_ip_stats(
@@ -310,7 +298,7 @@ def start_windowed_ip_counts(
         "topic", "partition", "offset", "ipaddress", event_instant("time", utc_offset_hours).alias("event_time")
     ).where(F.col("event_time").isNotNull())
     timed = timed.withWatermark("event_time", delay)
-    if source.dedupe_delay and not source.is_kafka:
+    if source.dedupe_delay and not (source.is_kafka or source.clean):
         timed = timed.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     counts = (
         timed.groupBy(F.window("event_time", window), "ipaddress")
@@ -362,8 +350,6 @@ def start_threat_csv_export(
     `seq` in arrival order.  Batch N continues the numbering from the total
     recorded by batch N-1 and overwrites `out/batch_id=N`, so a replayed batch
     does not duplicate rows and a restart continues `seq`."""
-    from threatflow.sinks.csv import export_rows
-
     stream = events.filter_kind(read_topic_stream(spark, source), key)
 
     def export(batch: DataFrame, batch_id: int) -> None:
@@ -372,7 +358,7 @@ def start_threat_csv_export(
         start = 0 if prev is None else prev.first()["total"]
         parsed = events.parse_events(batch, with_validity=True, with_wire_time=True)
         rows = export_rows(parsed.where(F.col(events.VALID)), start)
-        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(snapshot_path(out, batch_id))
+        write_csv(rows, snapshot_path(out, batch_id))
         # The numbering reads from a checkpoint, so the count equals the rows written.
         total = rows.count()
         spark_.createDataFrame([(start + total,)], "total long").write.mode("overwrite").parquet(
@@ -420,13 +406,12 @@ def start_tail_topic(
     start and reused on every restart.  Partitions that appear later are read
     from their first record.
     """
-    from threatflow.sinks.topic import _exists
     from threatflow.sources.topic import read_log
 
     if source.is_kafka:
         tail = replace(source, kafka_options={**source.kafka_options, "startingOffsets": "latest"})
         return _append(read_topic_stream(spark, tail), out, checkpoint, trigger)
-    if not _exists(spark, f"{positions}/_SUCCESS"):
+    if not exists(spark, f"{positions}/_SUCCESS"):
         s = F.current_timestamp() if start is None else F.lit(start).cast("timestamp")
         log = read_log(spark, source).where(F.col("topic") == source.topic)
         log.groupBy("topic", "partition").agg(

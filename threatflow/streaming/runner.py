@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from threatflow.files import batch_folders
+
 
 def with_trigger(writer, trigger: dict | None):
     """Apply a trigger such as ``{"processingTime": "1 second"}`` or
@@ -74,23 +76,6 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return df.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
-def _batch_folders(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of complete `batch_id=N` folders under `root`."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def _newest_rows(spark: SparkSession, out: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
     """For each key, the row of the newest batch (at most `upto`), reading the
     newest snapshot and only the changes after it."""
@@ -99,7 +84,7 @@ def _newest_rows(spark: SparkSession, out: str, keys: Sequence[str], upto: int |
     df = spark.read.parquet(out)
     if upto is not None:
         df = df.where(F.col("batch_id") <= F.lit(upto))
-    snapshots = [n for n in _batch_folders(spark, f"{out}/_snapshots") if upto is None or n <= upto]
+    snapshots = [n for n in batch_folders(spark, f"{out}/_snapshots") if upto is None or n <= upto]
     if snapshots:
         newest = snapshots[-1]
         snap = spark.read.parquet(snapshot_path(f"{out}/_snapshots", newest)).withColumn(
@@ -129,7 +114,7 @@ def compact_delta_table(spark: SparkSession, out: str, keys: Sequence[str]) -> i
     do not list), so that later reads skip all older changes.  Safe while the
     stream writes newer batches; nothing is removed.  Returns the snapshot's
     batch id, or None when there is nothing yet."""
-    batches = _batch_folders(spark, out)
+    batches = batch_folders(spark, out)
     if not batches:
         return None
     upto = batches[-1]
