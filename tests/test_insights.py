@@ -1,14 +1,11 @@
-"""Reputation, groups, networks, thresholds, history and evasions against plain Python."""
+"""Reputation, groups, networks, thresholds and history against plain Python."""
 
 from __future__ import annotations
 
 import collections
 import datetime as dt
 import ipaddress
-import json
-import math
 import os
-import re
 import shutil
 import uuid
 
@@ -16,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force as ref
-from threatflow.operators import company, similar, thresholds
+from threatflow.operators import company, thresholds
 from threatflow.plans import batch
 from threatflow.sinks.topic import publish_missing
 from threatflow.sources import TopicSource, read_table
@@ -204,34 +201,3 @@ def test_missing_requests_are_published_once(spark, odd_dir, scratch):
     first = publish_missing(spark, some, source, f"{folder}-ledger")
     assert first + publish_missing(spark, scored, source, f"{folder}-ledger") == n
     assert publish_missing(spark, scored, source, f"{folder}-ledger") == 0
-
-
-def plain_evasions(records, least):
-    """The most similar caught payload of each missed one, comparing all pairs."""
-    by_text = collections.defaultdict(list)
-    for r in records:
-        if r["origin_payload"] is not None:
-            by_text[r["origin_payload"]].append(r)
-    pieces = lambda t: {low[i : i + 4] for low in [re.sub("[A-Z]", lambda m: m[0].lower(), t)] for i in range(len(t) - 3)}
-    cut = {t: pieces(t) for t in by_text if len(t) >= 4}
-    caught = [t for t in cut if any(map(_hit, by_text[t]))]
-    found = {}
-    for t in cut.keys() - set(caught):
-        best = min(((-len(cut[t] & cut[c]) / len(cut[t] | cut[c]), c.encode()) for c in caught), default=(0, b""))
-        if -best[0] >= least:
-            ips = {r["ipaddress"] for r in by_text[t]} - {None}
-            found[t] = (best[1].decode(), -best[0], len(by_text[t]), len(ips))
-    return found
-
-
-def test_rule_evasions(spark, odd_dir, recs):
-    view = lambda df: {r["origin_payload"]: (r["caught_payload"], r["similarity"], r["events"], r["distinct_ips"]) for r in df.collect()}
-    _same(view(batch.rule_evasions(spark, odd_dir)), plain_evasions(recs, 0.8))
-    # Invented payloads, some of which differ from a flagged one in a few letters or in case only.
-    base = ["select * from users where id = 1 or 1 = 1 --", "<script>alert(document.cookie)</script>", "../../../../etc/passwd", "abc", "abcd", "😀😀😀😀 é"]
-    rows = [(f"10.0.0.{k}", t, k % 2 == 0, None, None) for k, t in enumerate(base)]
-    rows += [("10.0.1.1", v, None, False, None) for t in base for v in (t.upper(), t + "x", t.replace("e", "E", 1), t[:-4], t[3:])]
-    names = ["ipaddress", "origin_payload", *FLAGS]
-    events = spark.createDataFrame(rows, "ipaddress string, origin_payload string, rbd_xss boolean, rbd_sqli boolean, rbd_unknown boolean")
-    for least in (0.8, 0.5):
-        _same(view(similar.rule_evasions(events, least)), plain_evasions([dict(zip(names, r)) for r in rows], least))

@@ -25,7 +25,6 @@ from threatflow.operators import (
     publish,
     quality,
     reputation,
-    similar,
     stats,
     thresholds,
 )
@@ -296,12 +295,6 @@ def alert_threshold_sweep(spark: SparkSession, tables_dir: str, topic: str = DEF
     return thresholds.threshold_sweep(topic_events(spark, tables_dir, topic, fields=fields, columns=()))
 
 
-def rule_evasions(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, least: float = 0.8) -> DataFrame:
-    """Payloads that no rule flagged although they resemble a flagged one."""
-    fields = ["ipaddress", "origin_payload", "rbd_xss", "rbd_sqli", "rbd_unknown"]
-    return similar.rule_evasions(topic_events(spark, tables_dir, topic, fields=fields, columns=()), least)
-
-
 # ---------------------------------------------------------------- monitors
 
 
