@@ -9,6 +9,8 @@ less hosts differ.  The odds of document and path are combined.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -54,47 +56,71 @@ def _without_repeats(words: Column) -> Column:
     return F.filter(pairs, lambda p: p["word"] != p["last"])
 
 
-def telling_tokens(sample: DataFrame, most: int, least_z: float = 5.0) -> list[str]:
-    """Up to `most` tokens whose documents are clean more or less often than others, beyond chance.
+def telling_tokens(sample: DataFrame, label: str, most: int, least_n: int, least_z: float, above: bool = False) -> list[str]:
+    """Up to `most` tokens whose documents have the label more or less often than others, beyond chance.
 
-    `sample` has `tokens` and `label`.  A token's share of clean documents must lie
-    `least_z` standard errors from the overall share.
+    `sample` has `tokens` and the column `label` of 0 and 1.  A token must be in `least_n`
+    documents, and their share with the label must lie `least_z` standard errors from the
+    overall share; with `above`, it must be above it.
     """
-    total = sample.agg(F.avg("label").alias("rate")).first()
+    rate = sample.agg(F.avg(label)).first()[0]
     counts = (
-        sample.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
+        sample.select(label, F.explode(F.array_distinct("tokens")).alias("token"))
         .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("clean"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("found"))
     )
-    z = F.abs(F.col("clean") - F.col("n") * total.rate) / (F.col("n") * total.rate * (1 - total.rate)) ** 0.5
-    found = counts.where((F.col("n") >= 5) & (z >= least_z)).orderBy(F.desc(z), "token").limit(most)
+    z = (F.col("found") - F.col("n") * rate) / (F.col("n") * rate * (1 - rate)) ** 0.5
+    far = z if above else F.abs(z)
+    found = counts.where((F.col("n") >= least_n) & (far >= least_z)).orderBy(F.desc(far), "token").limit(most)
     return [r.token for r in found.select("token").collect()]
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, most_labels: int, most_tokens: int = 1000) -> PipelineModel | None:
+@dataclass
+class Classifier:
+    """A model over text features and the words that mark toxic documents."""
+
+    toxic_words: list[str]
+    model: PipelineModel | None = None
+
+    def features(self, df: DataFrame) -> DataFrame:
+        """Add whether a document has one toxic word and whether it has several.
+
+        All toxic words share these two weights, so that a word seen in few labelled
+        documents, as in a language with few of them, counts like a common one.
+        """
+        words = F.array(*[F.lit(w) for w in self.toxic_words]).cast("array<string>")
+        n = F.size(F.array_intersect("tokens", words))
+        return df.withColumns({"toxic": (n > 0).cast("double"), "very_toxic": (n > 1).cast("double")})
+
+
+def fit_classifier(docs: DataFrame, labels: DataFrame, most_labels: int, most_tokens: int = 1000) -> Classifier | None:
     """A model of clean documents: `quality` 1 and not `toxic` in `labels`.
 
     Fitted on at most `most_labels` labelled documents, chosen by a hash of
     `doc_id`.  Labels with null `quality` are left out; null `toxic` means not toxic.
     Returns None if there are not both clean and other documents.
     """
-    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
     chosen = (
         labels.where(F.col("quality").isNotNull())
-        .select(F.col("doc_id").alias("labelled_id"), good.cast("double").alias("label"))
+        .select(F.col("doc_id").alias("labelled_id"), ((F.col("quality") == 1) & ~toxic).cast("double").alias("label"), toxic.cast("double").alias("is_toxic"))
         .orderBy(F.xxhash64("labelled_id"), "labelled_id")
         .limit(most_labels)
     )
     texts = docs.select("doc_id", "text").join(stored(chosen, "chosen-labels"), F.col("doc_id") == F.col("labelled_id"))
-    sample = stored(texts.select("label", text_features(F.col("text")).alias("of")).select("label", "of.*"), "training")
+    sample = texts.select("label", "is_toxic", text_features(F.col("text")).alias("of")).select("label", "is_toxic", "of.*")
+    sample = stored(sample, "training")
     if sample.select("label").distinct().count() < 2:
         return None
-    tokens = telling_tokens(sample, most_tokens) or ["."]
+    # Toxic documents are few, so a few documents that share a word already tell.
+    classifier = Classifier(telling_tokens(sample, "is_toxic", most_tokens, least_n=3, least_z=4.5, above=True))
+    tokens = telling_tokens(sample, "label", most_tokens, least_n=5, least_z=5.0) or ["."]
     counted = CountVectorizerModel.from_vocabulary(tokens, inputCol="tokens", outputCol="found").setBinary(True)
-    joined = VectorAssembler(inputCols=["found", *SHARES], outputCol="features")
+    joined = VectorAssembler(inputCols=["found", *SHARES, "toxic", "very_toxic"], outputCol="features")
     features = PipelineModel([counted, joined])
-    fitted = LogisticRegression(regParam=0.001, maxIter=25).fit(features.transform(sample).select("label", "features"))
-    return PipelineModel([counted, joined, fitted])
+    training = features.transform(classifier.features(sample)).select("label", "features")
+    classifier.model = PipelineModel([counted, joined, LogisticRegression(regParam=0.001, maxIter=25).fit(training)])
+    return classifier
 
 
 def judge_documents(
@@ -115,14 +141,14 @@ def judge_documents(
     Null hosts and paths count as one each.  Without labels of both kinds, every
     document is kept.
     """
-    model = fit_classifier(docs, labels, most_labels)
+    classifier = fit_classifier(docs, labels, most_labels)
     row = free_name(docs, "row")
     sites = docs.select(F.struct(*(keep or docs.columns)).alias(row), F.col("text").alias("text_"), host.alias("host"), path.alias("path"))
-    if model is None:
+    if classifier is None:
         scored = sites.withColumn("odds", F.lit(float("inf")))
     else:
         featured = sites.select(row, "host", "path", text_features(F.col("text_")).alias("of")).select(row, "host", "path", "of.*")
-        scored = model.transform(featured).withColumn("odds", vector_to_array("rawPrediction")[1])
+        scored = classifier.model.transform(classifier.features(featured)).withColumn("odds", vector_to_array("rawPrediction")[1])
     scored = stored(scored.select(row, "host", "path", "odds"), "text-odds")
     rates = stored(site_rates(scored.select("host", "path", (1 / (1 + F.exp(-F.col("odds")))).alias("clean"))), "site-rates")
     of = rates.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "host_rate", "path_rate", "rate")
