@@ -436,16 +436,23 @@ def test_simple_views_match_python(spark, odd_dir):
     for e in parsed:
         if e["key"] == "prediction_data" and e["ipaddress"] is not None:
             scores.setdefault(e["ipaddress"], []).append(e["score"])
-    assert {r["ipaddress"]: r["count"] for r in batch.ip_frequencies(spark, odd_dir).collect()} == {
-        ip: len(s) for ip, s in scores.items()
-    }
+    frequent = sorted(scores, key=lambda ip: (-len(scores[ip]), ip.encode()))
+    assert sorted(tuple(r) for r in batch.ip_frequencies(spark, odd_dir).collect()) == [
+        (rank, ip, len(scores[ip])) for rank, ip in enumerate(frequent, 1)
+    ]
     means = {r["ipaddress"]: r["avg_score"] for r in batch.ip_mean_scores(spark, odd_dir).collect()}
     assert set(means) == set(scores)
     for ip, found in scores.items():
         usable = [s for s in found if s is not None and s == s]
         assert ref.same(means[ip], sum(usable) / len(usable) if usable else None)
     flat = {key_of(r): r for r in batch.flat_events(spark, odd_dir).collect()}
-    assert len(flat) == len(parsed) == batch.score_series(spark, odd_dir).count()
+    assert len(flat) == len(parsed)
+    series = batch.score_series(spark, odd_dir)
+    assert series.columns == ["seq", *ident, "time", "score", "ipaddress"]
+    arrived = sorted(parsed, key=lambda e: (e["timestamp"], e["partition"], e["offset"]))
+    points = sorted(series.collect())
+    assert [(r["seq"], *key_of(r)) for r in points] == [(k, *key_of(e)) for k, e in enumerate(arrived)]
+    assert all(ref.same(r["score"], e["score"]) and r["ipaddress"] == e["ipaddress"] for r, e in zip(points, arrived))
     for e in parsed:
         assert all(ref.same(flat[key_of(e)][f], e[f]) for f in ("time", "ipaddress", "score"))
     raw = streams.raw_records(spark, odd_dir).collect()

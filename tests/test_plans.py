@@ -11,11 +11,13 @@ from threatflow.plans import batch
 
 # Single-partition steps that only see already-reduced data: global
 # aggregates over partial results (the inferred schema, the list of consumer
-# groups).
-BOUNDED_SINGLE_PARTITION = {"inferred_value_schema", "consumer_lag"}
+# groups, one row per threshold).
+BOUNDED_SINGLE_PARTITION = {"inferred_value_schema", "consumer_lag", "alert_threshold_sweep"}
 HELPERS = {"topic_events", "resolve_start", "tail_positions"}
-# The event table numbers rows through a checkpoint (an action while planning).
-ACTING = {"dashboard_event_table"}
+# These number rows through a checkpoint (an action while planning).
+ACTING = {"dashboard_event_table", "score_series", "ip_frequencies"}
+# These work in rounds, each of them an action.
+ACTING |= {"address_risk", "attack_networks", "coordinated_addresses"}
 
 JOBS = sorted(
     name

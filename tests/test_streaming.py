@@ -3,8 +3,13 @@ and exported CSV reads back unchanged."""
 
 from __future__ import annotations
 
+import contextlib
+import datetime as dt
+import io
+import json
 import math
 import os
+import tempfile
 import uuid
 
 import pyarrow as pa
@@ -12,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from threatflow.plans import batch
+from threatflow.schema import ENVELOPE
 from threatflow.sinks.csv import read_csv
 from threatflow.sources import TopicSource
 from threatflow.streaming import jobs
@@ -338,3 +344,23 @@ def test_tail_reads_new_records_and_new_partitions(spark, scratch):
     run_queries([jobs.start_tail_topic(spark, src, f"{w}/out", f"{w}/ckpt", f"{w}/pos", None, ONCE)])
     got = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(f"{w}/out").collect())
     assert got == [(0, 3), (0, 4), (5, 10), (5, 11)]
+
+
+def test_csv_export_keeps_text_that_looks_like_null(spark, scratch):
+    """Payloads invented to collide with the mark for null."""
+    w = f"{scratch}/marks-{uuid.uuid4().hex[:8]}"
+    payloads = ["\\N", "\\\\N", "", None, " N ", "a,\"b\"\n\\"]
+    rows = [(b"threat_metrix", json.dumps({"origin_payload": p}).encode(), "request-threats", 0, k, dt.datetime(2026, 1, 1, 0, 0, k)) for k, p in enumerate(payloads)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{w}/log")
+    run_queries([jobs.start_threat_csv_export(spark, TopicSource(path=f"{w}/log"), f"{w}/out", f"{w}/ckpt", trigger=ONCE)])
+    assert [r["origin_payload"] for r in sorted(read_csv(spark, f"{w}/out/batch_id=*").collect())] == payloads
+
+
+def test_whole_aggregate_is_printed_after_each_batch(spark, odd_dir):
+    printed = io.StringIO()
+    stream = jobs.events.parse_events(jobs.read_topic_stream(spark, TopicSource(path=f"{odd_dir}/topic_log.parquet")), fields=["ipaddress"])
+    with contextlib.redirect_stdout(printed):
+        run_queries([jobs.start_console_aggregate(jobs.running_ip_counts(stream), f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/ckpt", ONCE)])
+    lines = printed.getvalue().split("Batch ")[-1].splitlines()
+    assert lines[0].endswith(": ipaddress, count")
+    assert sorted(lines[1:]) == sorted(f"{r['ipaddress']} | {r['count']}" for r in batch.ip_counts(spark, odd_dir).collect())
