@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from threatflow.plans import batch
+from threatflow.plans import batch, streams
 from threatflow.schema import ENVELOPE
 from threatflow.sinks.csv import read_csv
 from threatflow.sources import TopicSource
@@ -364,3 +364,12 @@ def test_whole_aggregate_is_printed_after_each_batch(spark, odd_dir):
     lines = printed.getvalue().split("Batch ")[-1].splitlines()
     assert lines[0].endswith(": ipaddress, count")
     assert sorted(lines[1:]) == sorted(f"{r['ipaddress']} | {r['count']}" for r in batch.ip_counts(spark, odd_dir).collect())
+
+
+def test_snapshots_equal_the_batch_views(spark, odd_dir):
+    plot = batch.plot_last_events(spark, odd_dir)
+    assert sorted(streams.rolling_last_events(spark, odd_dir).select(*plot.columns).collect()) == sorted(plot.collect())
+    chart = batch.dashboard_chart_points(spark, odd_dir)
+    kept = streams.rolling_chart_points(spark, odd_dir)
+    assert kept.columns == chart.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, chart.collect()))

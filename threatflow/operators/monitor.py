@@ -33,21 +33,21 @@ def last_events(df: DataFrame, n: int = PLOT_EVENTS, order: Sequence[str] = ARRI
     return _ranked_last(df, n, order).orderBy("rank")
 
 
+def plot_marks() -> dict[str, Column]:
+    """The plot's columns beside the score: time of day, address label, and a mark and label per rule flag."""
+    return {
+        "clock": clock_label("time"),
+        "ip_label": ip_label("ipaddress"),
+        **{FLAG_STATUS_COLUMNS[f]: rule_status(f) for f in FLAG_FIELDS},
+        **{FLAG_LABEL_COLUMNS[f]: flag_label(f) for f in FLAG_FIELDS},
+    }
+
+
 def plot_last_events(events: DataFrame, n: int = PLOT_EVENTS, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The desktop plot's view of the latest events: time-of-day label, address
     label, and a hit/clear mark and a label per rule flag."""
-    last = _ranked_last(events, n, order)
-    return last.select(
-        "rank",
-        "topic",
-        "partition",
-        "offset",
-        clock_label("time").alias("clock"),
-        "score",
-        ip_label("ipaddress").alias("ip_label"),
-        *[rule_status(f).alias(FLAG_STATUS_COLUMNS[f]) for f in FLAG_FIELDS],
-        *[flag_label(f).alias(FLAG_LABEL_COLUMNS[f]) for f in FLAG_FIELDS],
-    )
+    clock, *marks = [c.alias(name) for name, c in plot_marks().items()]
+    return _ranked_last(events, n, order).select("rank", *IDENTITY, clock, "score", *marks)
 
 
 def chart_points(

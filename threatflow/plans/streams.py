@@ -175,5 +175,5 @@ def rolling_last_events(
 def rolling_chart_points(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The browser chart's latest points of any kind, as kept current by the stream."""
     return rolling_last_events(spark, tables_dir, topic, key=None, n=CHART_POINTS).select(
-        "rank", "topic", "partition", "offset", F.col("wire_time").alias("time"), "score", "ipaddress"
+        "rank", "topic", "partition", "offset", F.col("wire_time").alias("time"), "score", "ipaddress", "label"
     )

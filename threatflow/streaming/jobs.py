@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatflow.files import batch_folders, exists
+from threatflow.functions.labels import point_label
 from threatflow.operators import archive, events, monitor, profiles, stats
 from threatflow.operators.quality import event_instant
 from threatflow.schema import (
@@ -323,7 +324,9 @@ def start_rolling_last_events(
     """Keep the latest `n` event objects of one kind (any kind with
     ``key=None``) current: each batch's candidates are merged with the
     previous snapshot and the top `n` by arrival written under the batch id;
-    empty batches carry the previous snapshot forward."""
+    empty batches carry the previous snapshot forward.  Snapshots hold the plot's
+    marks and labels and the chart's `label` beside the event."""
+    labels = monitor.plot_marks() | {"label": point_label("score", "ipaddress")}
     stream = events.filter_kind(read_topic_stream(spark, source), key)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -332,8 +335,8 @@ def start_rolling_last_events(
         if key is not None:
             parsed = parsed.where(F.col(events.VALID))
         prev = _previous_version(spark_, out, batch_id)
-        cand = parsed.drop("rank") if prev is None else prev.drop("rank").unionByName(parsed)
-        monitor.last_events(cand, n).write.mode("overwrite").parquet(snapshot_path(out, batch_id))
+        cand = parsed if prev is None else prev.drop("rank", *labels).unionByName(parsed)
+        monitor.last_events(cand, n).withColumns(labels).write.mode("overwrite").parquet(snapshot_path(out, batch_id))
 
     return for_each_batch(stream, update, checkpoint, trigger)
 
