@@ -61,9 +61,11 @@ def telling_tokens(sample: DataFrame, label: str, most: int, least_n: int, least
 
     `sample` has `tokens` and the column `label` of 0 and 1.  A token must be in `least_n`
     documents, and their share with the label must lie `least_z` standard errors from the
-    overall share; with `above`, it must be above it.
+    overall share; with `above`, it must be above it.  If all documents have the same label, none tell.
     """
     rate = sample.agg(F.avg(label)).first()[0]
+    if rate in (0, 1):
+        return []
     counts = (
         sample.select(label, F.explode(F.array_distinct("tokens")).alias("token"))
         .groupBy("token")
