@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatflow.operators import stats
+from threatflow.operators.bans import BanRule
 from threatflow.schema import (
     CHART_POINTS,
     DEFAULT_TOPIC,
@@ -29,7 +30,7 @@ from threatflow.schema import (
 from threatflow.session import checkpoint_root, work_folder
 from threatflow.sinks.csv import read_csv
 from threatflow.sources import TopicSource, landed_topic
-from threatflow.streaming import jobs, landing
+from threatflow.streaming import bans, jobs, landing
 from threatflow.streaming.runner import latest_snapshot, read_delta_table, run_queries
 
 ONCE = {"availableNow": True}
@@ -141,6 +142,13 @@ def alert_feed(
     return spark.read.parquet(f"{w}/out")
 
 
+def address_bans(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, rule: BanRule = BanRule()) -> DataFrame:
+    """Addresses banned for several high-severity events in a short time, and what each ban blocked."""
+    w = work_folder(spark, "address-bans")
+    _run(bans.start_address_bans(spark, clean_log(spark, tables_dir, topic), f"{w}/out", f"{w}/ckpt", rule, ONCE))
+    return bans.read_bans(spark, f"{w}/out", rule)
+
+
 def windowed_ip_counts_with_watermark(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, window: str = "10 minutes", delay: str = "10 minutes"
 ) -> DataFrame:

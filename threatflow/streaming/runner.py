@@ -96,16 +96,17 @@ def _newest_rows(spark: SparkSession, out: str, keys: Sequence[str], upto: int |
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def read_delta_table(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+def read_delta_table(spark: SparkSession, out: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
     """Current rows of a table kept as per-batch changes (`batch_id=N`
-    folders): for each key, the row written by the newest batch.
+    folders): for each key, the row written by the newest batch, or the
+    newest up to batch `upto`.
 
     When ``compact_delta_table`` has written a snapshot, only that snapshot
     and the changes of later batches are read.  ``max_by`` aggregates
     partially before the shuffle, so a key changed in many batches costs one
     row per map task.
     """
-    return _newest_rows(spark, out, keys)
+    return _newest_rows(spark, out, keys, upto)
 
 
 def compact_delta_table(spark: SparkSession, out: str, keys: Sequence[str]) -> int | None:
