@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.session import ensure_checkpoint_dir
 
+# A busy node's links are spread over this many keys.
+PARTS = 64
+
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """(`node`, `component`) for every node that has a link to another one.
@@ -14,8 +17,9 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     `component` is the smallest node that links lead to, itself included.  Each
     round first hangs a node's larger neighbours on its smallest one, then its
     smaller neighbours, until nothing moves; the number of rounds grows with the
-    logarithm of the longest chain.  Minima are pre-aggregated, so a node with
-    very many links is no hot spot.  Null and self links are ignored.
+    logarithm of the longest chain.  Minima are pre-aggregated, and each is sent
+    only to the parts of its node's links, so a node with very many links is no
+    hot spot.  Null and self links are ignored.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     links = (
@@ -32,15 +36,26 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(low)
 
 
+def _part(neighbour: str) -> Column:
+    """The part of a node's links that holds the one to this neighbour."""
+    return F.pmod(F.xxhash64(neighbour), F.lit(PARTS)).cast("int").alias("part")
+
+
+def _least(near: DataFrame) -> DataFrame:
+    """The smallest `near` of each `node`, once for each `part` of its links.
+
+    There are never more of these rows than links.
+    """
+    least = near.groupBy("node").agg(F.min("near").alias("least"), F.collect_set("part").alias("parts"))
+    return least.select("node", "least", F.explode("parts").alias("part"))
+
+
 def _hang_larger(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest node around it."""
-    both = links.select(F.col("high").alias("node"), F.col("low").alias("near")).union(
-        links.select(F.col("low").alias("node"), F.col("high").alias("near"))
-    )
-    least = both.groupBy("node").agg(F.min("near").alias("least"))
+    larger = links.select(F.col("low").alias("node"), F.col("high").alias("near"), _part("high"))
+    smaller = links.select(F.col("high").alias("node"), F.col("low").alias("near"), F.lit(None).cast("int").alias("part"))
     return (
-        links.select(F.col("low").alias("node"), F.col("high").alias("near"))
-        .join(least, "node")
+        larger.join(_least(larger.union(smaller)), ["node", "part"])
         .select(F.col("near").alias("high"), F.least("node", "least").alias("low"))
         .distinct()
     )
@@ -48,13 +63,10 @@ def _hang_larger(links: DataFrame) -> DataFrame:
 
 def _hang_smaller(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high").where(F.col("low") > F.col("least"))
-    return (
-        moved.select(F.col("low").alias("high"), F.col("least").alias("low"))
-        .union(least.select("high", F.col("least").alias("low")))
-        .distinct()
-    )
+    smaller = links.select(F.col("high").alias("node"), F.col("low").alias("near"), _part("low"))
+    joined = smaller.join(_least(smaller), ["node", "part"])
+    moved = joined.where(F.col("near") > F.col("least")).select(F.col("near").alias("high"), F.col("least").alias("low"))
+    return moved.union(joined.select(F.col("node").alias("high"), F.col("least").alias("low"))).distinct()
 
 
 def _signature(links: DataFrame) -> tuple:
