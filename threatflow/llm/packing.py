@@ -4,6 +4,9 @@ Documents are tokenized, and only those longer than a sequence are cut.  Which
 lengths share a sequence is decided by minimum bin slack: for one sequence after
 another, subset sums over the available lengths, kept as the bits of one number,
 find the fullest combination, which is then removed as often as it is available.
+Insisting on the very fullest uses up the small pieces early, and large ones then stay
+alone.  So a few free places may be allowed, in favour of larger pieces; the plan is made
+for several such allowances, and the one with the fewest sequences is taken.
 This needs only the number of pieces of each length, a table no longer than a
 sequence, so it is the same work for any number of documents.
 """
@@ -94,8 +97,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     )
 
 
-def fullest(available: dict[int, int], room: int) -> Counter:
-    """The lengths, none used more often than `available`, with the largest sum of at most `room`."""
+def fullest(available: dict[int, int], room: int, slack: int = 0) -> Counter:
+    """The lengths, none used more often than `available`, with the largest sum of at most `room`.
+
+    Lengths are tried from the longest on; the search ends once a sum leaves at most `slack` free.
+    """
     sums, seen = 1, []
     limit = (1 << room + 1) - 1
     for length in sorted((n for n in available if n <= room), reverse=True):
@@ -105,7 +111,7 @@ def fullest(available: dict[int, int], room: int) -> Counter:
                 break
             seen.append((length, sums))
             sums = grown
-        if sums >> room:
+        if sums >> max(0, room - slack):
             break
     left, chosen = sums.bit_length() - 1, Counter()
     for length, before in reversed(seen):
@@ -118,13 +124,31 @@ def fullest(available: dict[int, int], room: int) -> Counter:
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Combinations of lengths and how many sequences hold each, using up `counts`.
 
+    The shortest of the plans for each slack up to a 32nd of the capacity.  One that needs no more
+    sequences than all tokens do can't be beaten and ends the search.
+    """
+    enough = -(-sum(n * c for n, c in counts.items()) // capacity)
+    best, fewest = [], None
+    for slack in range(capacity // 32 + 1):
+        plan = plan_with_slack(counts, capacity, slack)
+        size = sum(times for _, times in plan)
+        if fewest is None or size < fewest:
+            best, fewest = plan, size
+        if fewest <= enough:
+            break
+    return best
+
+
+def plan_with_slack(counts: dict[int, int], capacity: int, slack: int) -> list[tuple[Counter, int]]:
+    """The plan in which each sequence may leave `slack` places free.
+
     Each sequence starts with the longest piece left.
     """
     left, plan = dict(counts), []
     while left:
         longest = max(left)
         others = {n: c - (n == longest) for n, c in left.items() if c > (n == longest)}
-        chosen = fullest(others, capacity - longest) + Counter([longest])
+        chosen = fullest(others, capacity - longest, slack) + Counter([longest])
         times = min(left[n] // k for n, k in chosen.items())
         plan.append((chosen, times))
         for n, k in chosen.items():
