@@ -123,7 +123,8 @@ def format_chats(messages: DataFrame, branches: int = 1, trained_role: str = "as
 
     `loss` lists the spans (`start`, `length`, in characters of `text`) that hold the
     messages of `trained_role`, as escaped, without their marks.  Null roles and
-    texts count as empty.
+    texts count as empty.  Messages without a `tree_id` or `message_id` have no
+    place in a tree and are left out.
     """
     messages = stored(messages.select("tree_id", "message_id", "parent_id", "role", "text", "score"), "chat-messages")
     empty = F.lit("")

@@ -44,6 +44,9 @@ BSD_END = """THIS SOFTWARE IS PROVIDED BY <<var;name="provider";original="THE CO
     IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
     SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+GNU_NOTICE = """licensed under the <<beginOptional>>terms of the<<endOptional>> GNU {kind} Public License<<beginOptional>>, version
+    <<var;name="version";original="3";match=".{{1,2}}">><<endOptional>>"""
+
 # Templates of licence statements and licence texts, by label.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -53,9 +56,9 @@ TEMPLATES = {
         Unless required by applicable law or agreed to in writing, software distributed under the License is
         distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
     "cc-by-nc": "Licensed under <<beginOptional>>a Creative Commons Attribution NonCommercial<<endOptional>> CC BY-NC",
-    "gpl-notice": """licensed under the GNU <<beginOptional>>Lesser<<endOptional>>
-        <<beginOptional>>Affero<<endOptional>> General Public License<<beginOptional>>, version
-        <<var;name="version";original="3";match=".{1,2}">><<endOptional>>""",
+    "agpl-notice": GNU_NOTICE.format(kind="Affero General"),
+    "gpl-notice": GNU_NOTICE.format(kind="General"),
+    "lgpl-notice": GNU_NOTICE.format(kind="Lesser General"),
     "isc": """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any
         purpose with or without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND
