@@ -53,9 +53,11 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     `score`.  A message whose parent is null or missing is a root; messages that
     answer each other in a circle have none and are left out.  Branches rank by
     the mean score of their replies (null counts as 0), then by the leaf's id.
+    Messages without a `tree_id` or `message_id` are left out.
     Returns `tree_id`, `leaf_id`, `message_id`, `depth` (0 at the root) and `rank`.
     """
     ensure_checkpoint_dir(messages.sparkSession)
+    messages = messages.where(F.col("tree_id").isNotNull() & F.col("message_id").isNotNull())
     known = messages.select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"))
     linked = messages.join(known, (F.col("tree_id") == F.col("t")) & (F.col("parent_id") == F.col("m")), "left")
     is_root = F.col("m").isNull()
