@@ -9,11 +9,12 @@ import os
 import shutil
 import uuid
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force as ref
-from threatflow.operators import company, thresholds
+from threatflow.operators import company, evasions, thresholds
 from threatflow.plans import batch
 from threatflow.sinks.topic import publish_missing
 from threatflow.sources import TopicSource, read_table
@@ -201,3 +202,52 @@ def test_missing_requests_are_published_once(spark, odd_dir, scratch):
     first = publish_missing(spark, some, source, f"{folder}-ledger")
     assert first + publish_missing(spark, scored, source, f"{folder}-ledger") == n
     assert publish_missing(spark, scored, source, f"{folder}-ledger") == 0
+
+
+def plain_evasions(records, at_least):
+    """Every missed payload against every caught one, as a product of 0/1 matrices."""
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    sent = collections.defaultdict(list)
+    for r in records:
+        if r["origin_payload"] is not None:
+            sent[r["origin_payload"]].append(r)
+    pieces = {p: {p.translate(lower)[k : k + 4] for k in range(len(p) - 3)} for p in sent}
+    place = {piece: k for k, piece in enumerate(set().union(*pieces.values()))}
+
+    def table(texts):
+        cells = np.zeros((len(texts), len(place)), np.float32)
+        for k, text in enumerate(texts):
+            cells[k, [place[piece] for piece in pieces[text]]] = 1
+        return cells
+
+    hit = sorted(p for p in sent if pieces[p] and any(map(_hit, sent[p])))
+    missed = [p for p in sent if pieces[p] and not any(map(_hit, sent[p]))]
+    a, b = table(missed), table(hit)
+    shared = (a @ b.T).astype(np.float64)
+    similarity = shared / (a.sum(1)[:, None] + b.sum(1)[None, :] - shared)
+    best = similarity.argmax(1)  # the first of equals, so the smallest text
+    return {
+        (p, hit[k], s, len(sent[p]), len({r["ipaddress"] for r in sent[p]} - {None}))
+        for p, k, s in zip(missed, best, similarity.max(1))
+        if s >= at_least
+    }
+
+
+def test_rule_evasions(spark, odd_dir, small_dir, recs):
+    for folder, records in ((odd_dir, recs), (small_dir, ref.parsed_records(f"{small_dir}/topic_log.parquet"))):
+        expected = plain_evasions(records, 0.8)
+        got = [tuple(r) for r in batch.rule_evasions(spark, folder).collect()]
+        assert len(expected) > 10 and len(got) == len(expected) and set(got) == expected
+
+
+def test_rule_evasions_of_odd_payloads(spark):
+    # Invented payloads: letters outside the basic plane, short and empty texts, other case, ties.
+    texts = ["", "abc", "ABCD", "abcd", "aBcD", "😀😀é😀x", "😀😀É😀x", "É😀X😀😀", "0123456789" * 3, "x" * 5000, "X" * 9, None]
+    rows = [(f"10.0.0.{k % 3}" if k % 4 else None, t, None, k % 2 == 0 or None, False) for k, t in enumerate(texts * 2 + texts[3:5])]
+    rows += [(None, t, None, None, None) for t in ("Abcd", "😀😀é😀X", "xXxXx")]
+    schema = "ipaddress string, origin_payload string, rbd_xss boolean, rbd_sqli boolean, rbd_unknown boolean"
+    records = [dict(zip(("ipaddress", "origin_payload", *FLAGS), r)) for r in rows]
+    for at_least in (0.5, 0.8, 1.0):
+        got = evasions.rule_evasions(spark.createDataFrame(rows, schema), at_least).collect()
+        assert {tuple(r) for r in got} == plain_evasions(records, at_least) and len(got) > 2
+    assert evasions.rule_evasions(spark.createDataFrame([], schema)).count() == 0

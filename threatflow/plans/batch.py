@@ -19,6 +19,7 @@ from threatflow.operators import (
     archive,
     company,
     consumers,
+    evasions,
     events,
     monitor,
     profiles,
@@ -295,6 +296,12 @@ def alert_threshold_sweep(spark: SparkSession, tables_dir: str, topic: str = DEF
     return thresholds.threshold_sweep(topic_events(spark, tables_dir, topic, fields=fields, columns=()))
 
 
+def rule_evasions(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, at_least: float = 0.8) -> DataFrame:
+    """Payloads that no rule flagged although they closely resemble one that a rule did flag."""
+    fields = ["ipaddress", "origin_payload", "rbd_xss", "rbd_sqli", "rbd_unknown"]
+    return evasions.rule_evasions(topic_events(spark, tables_dir, topic, fields=fields, columns=()), at_least)
+
+
 # ---------------------------------------------------------------- monitors
 
 
