@@ -2,7 +2,8 @@
 
 Each job is ``job(spark, tables_dir, **params) -> DataFrame``: it reads the
 tables it needs from `tables_dir`, composes sources and operators, and returns
-a lazy DataFrame.  Reading a topic gives each record once.
+a lazy DataFrame.  Reading a topic gives each record once.  To read the topic from
+Kafka, give ``sources.live_tables(spark, source, folder)`` in place of the folder.
 """
 
 from __future__ import annotations
@@ -90,6 +91,13 @@ def topic_events(
     return parsed.select(*dict.fromkeys(wanted))
 
 
+def every_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelope rows of all topics, each record identity once."""
+    source = landed_topic(tables_dir)
+    log = read_log(spark, source)
+    return log if source.is_kafka else drop_landed_copies(log)
+
+
 def topic_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The whole retained topic as envelope rows, each record identity once."""
     return read_topic(spark, landed_topic(tables_dir, topic))
@@ -441,7 +449,7 @@ def retry_duplicates(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_
 
 def kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic and key text with first and last transport times."""
-    log = drop_landed_copies(read_log(spark, landed_topic(tables_dir))).select("topic", "partition", "offset", "key", "timestamp")
+    log = every_topic(spark, tables_dir).select("topic", "partition", "offset", "key", "timestamp")
     return quality.kind_counts(log)
 
 
@@ -453,7 +461,7 @@ def kind_mix_by_hour(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_
 
 def partition_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: offset range, missing offsets, time running backwards."""
-    log = drop_landed_copies(read_log(spark, landed_topic(tables_dir))).select("topic", "partition", "offset", "timestamp")
+    log = every_topic(spark, tables_dir).select("topic", "partition", "offset", "timestamp")
     return quality.partition_offset_gaps(log)
 
 
@@ -565,7 +573,7 @@ def complete_event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_fidelity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each archived document still says what its log record says."""
-    log = drop_landed_copies(read_log(spark, landed_topic(tables_dir))).select("topic", "partition", "offset", "value")
+    log = every_topic(spark, tables_dir).select("topic", "partition", "offset", "value")
     return archive.archive_fidelity(read_table(spark, tables_dir, DOCUMENT_ARCHIVE), log)
 
 

@@ -5,11 +5,15 @@ current end, the way a broker appends.  Each publish carries a batch id; the
 batch's offsets (base and count) are reserved before any row is written, so later
 batches number on after them, and re-running the same batch reuses them and appends
 only the identities not yet present.
+
+Kafka numbers offsets itself.  There, the topic's end is noted before a batch is sent,
+and a re-run first looks at what was appended after that end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from threatflow.operators.events import VALID, parse_events
 from threatflow.operators.ordered import arrival_index
 from threatflow.operators.publish import assemble_events, missing_requests, to_topic_records
 from threatflow.schema import ENVELOPE_COLUMNS, IDENTITY, THREAT_KIND
-from threatflow.sources.topic import TopicSource, kafka_options, read_log, read_topic
+from threatflow.sources.topic import TopicSource, kafka_options, offset_ranges, read_log, read_topic
 from threatflow.streaming.runner import snapshot_path
 
 
@@ -46,6 +50,38 @@ def _ledger_floor(spark: SparkSession, ledger: str, partition: int) -> int:
     return 0 if rows is None else int(rows)
 
 
+def without_held(records: DataFrame, held: DataFrame) -> DataFrame:
+    """`key` and `value` of the records that `held` lacks.
+
+    Of equal records, as many are left out as `held` has.
+    """
+    number = lambda name: F.count(F.lit(1)).cast("int").alias(name)
+    asked = records.groupBy("key", "value").agg(number("asked"))
+    there = held.groupBy(F.col("key").alias("held_key"), F.col("value").alias("held_value")).agg(number("held"))
+    met = F.col("key").eqNullSafe(F.col("held_key")) & F.col("value").eqNullSafe(F.col("held_value"))
+    missing = F.col("asked") - F.coalesce("held", F.lit(0))
+    left = asked.join(there, met, "left").where(missing > 0)
+    return left.select("key", "value", F.explode(F.sequence(F.lit(1), missing))).drop("col")
+
+
+def _send(records: DataFrame, source: TopicSource) -> None:
+    opts = {k: v for k, v in kafka_options(source, False).items() if k.startswith("kafka.")}
+    records.select("key", "value").write.format("kafka").options(**opts).option("topic", source.topic).save()
+
+
+def _unsent(spark: SparkSession, records: DataFrame, source: TopicSource, start: str) -> DataFrame:
+    """The records that an earlier try of the batch did not send; `start` keeps the topic's end before it."""
+    now = offset_ranges(spark, source)[source.topic]
+    if not exists(spark, f"{start}/_SUCCESS"):
+        ends = spark.createDataFrame([(p, end) for p, (_, end) in now.items()], "partition int, end long")
+        ends.write.mode("overwrite").parquet(start)
+        return records
+    # One row for each partition of the topic.
+    before = {r["partition"]: r["end"] for r in spark.read.parquet(start).collect()}
+    since = {p: (max(first, before.get(p, first)), end) for p, (first, end) in now.items()}
+    return without_held(records, read_log(spark, replace(source, ranges={source.topic: since})))
+
+
 def publish_records(
     spark: SparkSession,
     records: DataFrame,
@@ -58,7 +94,8 @@ def publish_records(
     """Append `records` (`key`, `value` and the `order` columns) to the topic.
 
     Kafka: the broker numbers offsets; the batch is noted in the ledger once it is
-    sent, and not sent again after that.  Landed folder: offsets continue after
+    sent, and not sent again after that.  If a run stopped before the note, the next one
+    sends only what the topic lacks.  Landed folder: offsets continue after
     the partition's end in `order`; `ledger/batch_id=N` reserves the batch's
     offsets first, and a re-run of batch N appends only missing identities.
     Returns the number of rows appended, -1 for Kafka.
@@ -73,8 +110,7 @@ def publish_records(
     if source.is_kafka:
         if noted:
             return 0
-        opts = {k: v for k, v in kafka_options(source, False).items() if k.startswith("kafka.")}
-        records.select("key", "value").write.format("kafka").options(**opts).option("topic", source.topic).save()
+        _send(_unsent(spark, records, source, snapshot_path(f"{ledger}-starts", batch_id)), source)
         note(0, 0)
         return -1
     if noted:

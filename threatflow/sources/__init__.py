@@ -6,7 +6,9 @@ from threatflow.sources.tables import (
     IP_PROFILE_STATE,
     SCORED_REQUESTS,
     TOPIC_LOG,
+    LiveTables,
     landed_topic,
+    live_tables,
     read_table,
     table_path,
 )
@@ -15,6 +17,7 @@ from threatflow.sources.topic import (
     drop_landed_copies,
     kafka_options,
     kafka_package,
+    offset_ranges,
     read_log,
     read_topic,
     read_topic_stream,
@@ -26,11 +29,14 @@ __all__ = [
     "IP_PROFILE_STATE",
     "SCORED_REQUESTS",
     "TOPIC_LOG",
+    "LiveTables",
     "TopicSource",
     "drop_landed_copies",
     "kafka_options",
     "kafka_package",
     "landed_topic",
+    "live_tables",
+    "offset_ranges",
     "read_log",
     "read_table",
     "read_topic",

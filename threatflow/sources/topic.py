@@ -8,6 +8,7 @@ the transport.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,10 @@ class TopicSource:
     * ``path``: folder (or single file) of landed envelope rows in Parquet.
     * ``bootstrap_servers``: Kafka brokers; used instead of ``path`` when set.
     * ``topic``: the topic to read; landed folders may hold several topics, of
-      which None reads all.
+      which None reads all.  From Kafka, None reads the topics of ``ranges``.
+    * ``ranges``: Kafka only; by topic and partition, the first offset that batch reads
+      take and the one they end before (see ``offset_ranges``).  A job that scans the
+      topic twice then sees the same records twice.
     * ``max_files_per_trigger`` / ``max_offsets_per_trigger``: rate limits for
       streams over files or Kafka.
     * ``min_partitions``: Kafka only; split topic partitions into at least
@@ -48,6 +52,7 @@ class TopicSource:
     clean: bool = False
     dedupe_delay: str | None = "1 day"
     min_partitions: int | None = None
+    ranges: dict[str, dict[int, tuple[int, int]]] | None = None
     kafka_options: dict = field(default_factory=dict)
 
     @property
@@ -63,7 +68,7 @@ def kafka_options(source: TopicSource, streaming: bool) -> dict[str, str]:
     """
     opts = {
         "kafka.bootstrap.servers": source.bootstrap_servers,
-        "subscribe": source.topic,
+        "subscribe": source.topic or ",".join(sorted(source.ranges)),
         "startingOffsets": "earliest",
     }
     if source.min_partitions:
@@ -72,12 +77,42 @@ def kafka_options(source: TopicSource, streaming: bool) -> dict[str, str]:
         opts["minPartitions"] = str(source.min_partitions)
     if not streaming:
         opts["endingOffsets"] = "latest"
+        if source.ranges:
+            for side, name in enumerate(("startingOffsets", "endingOffsets")):
+                opts[name] = json.dumps(
+                    {t: {str(p): r[side] for p, r in source.ranges[t].items()} for t in opts["subscribe"].split(",")}
+                )
     if streaming and source.max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(source.max_offsets_per_trigger)
     opts.update({k: str(v) for k, v in source.kafka_options.items()})
     return opts
 
 
+def offset_ranges(spark: SparkSession, source: TopicSource) -> dict[str, dict[int, tuple[int, int]]]:
+    """What the brokers hold now: by topic and partition, the first offset and one past the last.
+
+    `source.topic` may name several topics, separated by commas.
+    """
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for name, value in kafka_options(source, True).items():
+        if name.startswith("kafka."):
+            settings.setProperty(name.removeprefix("kafka."), value)
+    for part in ("key", "value"):
+        settings.setProperty(f"{part}.deserializer", "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+    client = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+    try:
+        ranges = {}
+        for topic in source.topic.split(","):
+            numbers = [p.partition() for p in client.partitionsFor(topic)]
+            places = [jvm.org.apache.kafka.common.TopicPartition(topic, n) for n in numbers]
+            first, end = client.beginningOffsets(places), client.endOffsets(places)
+            ranges[topic] = {n: (first.get(p), end.get(p)) for n, p in zip(numbers, places)}
+        return ranges
+    finally:
+        client.close()
+
+
 def kafka_package(spark: SparkSession) -> str:
     """Maven coordinate of the Kafka connector matching the running Spark."""
     version = spark.version
