@@ -11,7 +11,9 @@ others refer to it.
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,25 +28,29 @@ ARC_FIELDS = {
 }
 END = "\r\n\r\n"
 BATCH_BYTES = 32_000_000
+READ_BYTES = 1 << 20
 
 
-def arc_contents(data: bytes) -> Iterator[tuple]:
+def arc_contents(file: BinaryIO) -> Iterator[tuple]:
     """(`offset`, `url`, `ip`, `date`, `mime`, `content`) of each record after the version block."""
-    line_end = data.index(b"\n")
-    at = line_end + 1 + int(data[:line_end].split(b" ")[-1])
-    fields = ARC_FIELDS[data[line_end + 1 : line_end + 3].split(b" ")[0]]
-    while at < len(data):
-        if data[at : at + 1] in b"\r\n":
-            at += 1
+    first = file.readline()
+    if not first:
+        return
+    about = file.read(int(first.split(b" ")[-1]))
+    fields = ARC_FIELDS[about.split(b" ", 1)[0]]
+    while line := file.readline():
+        line = line.lstrip(b"\r\n")
+        if not line:
             continue
-        line_end = data.index(b"\n", at)
-        values = dict(zip(fields, data[at:line_end].rstrip(b"\r").rsplit(b" ", len(fields) - 1)))
-        end = line_end + 1 + int(values["length"])
-        if end > len(data):
-            raise ValueError(f"record at {at} declares {int(values['length'])} bytes, beyond the file's end")
-        named = [values[k].decode("utf-8", "replace") for k in ("url", "ip", "date", "mime")]
-        yield at, *named, data[line_end + 1 : end]
-        at = end
+        at = file.tell() - len(line)
+        values = dict(zip(fields, line.rstrip(b"\r\n").rsplit(b" ", len(fields) - 1)))
+        if len(values) < len(fields):
+            raise ValueError(f"record at {at} has no whole header line")
+        length = int(values["length"])
+        content = file.read(length)
+        if len(content) < length:
+            raise ValueError(f"record at {at} declares {length} bytes, beyond the file's end")
+        yield at, *(values[k].decode("utf-8", "replace") for k in ("url", "ip", "date", "mime")), content
 
 
 def split_http(content: bytes) -> tuple[bytes, bytes]:
@@ -68,8 +74,10 @@ def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
 
 
-def _unpacked(content: bytes) -> bytes:
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+def _opened(content: bytes) -> BinaryIO:
+    """The file, unpacked while it is read, so that a task never holds all of it unpacked."""
+    raw = io.BytesIO(content)
+    return io.BufferedReader(gzip.GzipFile(fileobj=raw), READ_BYTES) if content[:2] == b"\x1f\x8b" else raw
 
 
 def read_arc(files: DataFrame) -> DataFrame:
@@ -88,9 +96,8 @@ def read_arc(files: DataFrame) -> DataFrame:
         def rows():
             for batch in batches:
                 for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                    if data := _unpacked(content.as_py() or b""):
-                        for *named, body in arc_contents(data):
-                            yield path, *named, *split_http(body)
+                    for *named, body in arc_contents(_opened(content.as_py() or b"")):
+                        yield path, *named, *split_http(body)
 
         return _batched(rows(), schema)
 
@@ -150,16 +157,19 @@ def write_warc(
     ).option("maxRecordsPerFile", records_per_file).text(out)
 
 
-def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def warc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers, by lower-case name, and block of each record."""
-    at = 0
-    while at < len(data):
-        head_end = data.index(b"\r\n\r\n", at)
-        lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        end = head_end + 4 + int(headers["content-length"])
-        yield headers, data[head_end + 4 : end]
-        at = end + 4
+    while file.readline():  # the format's version
+        headers = {}
+        while (line := file.readline()) not in (b"\r\n", b""):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.lower()] = value.strip()
+        length = int(headers["content-length"])
+        block = file.read(length)
+        if len(block) < length:
+            raise ValueError(f"record {headers.get('warc-record-id')} declares {length} bytes, beyond the file's end")
+        yield headers, block
+        file.read(len(END))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -167,7 +177,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Returns `type`, `id`, `url`, `date`, `digest` (hexadecimal, as declared),
     `refers_to`, `head` and `payload`, empty for revisits.  Each file is read
-    by one task, so files should be of a size that a task can hold.
+    by one task, which holds the packed file and unpacks a few records at a time.
     """
     names = ("warc-type", "warc-record-id", "warc-target-uri", "warc-date", "warc-payload-digest", "warc-refers-to")
     columns = ("type", "id", "url", "date", "digest", "refers_to")
@@ -177,7 +187,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         def rows():
             for batch in batches:
                 for content in batch.column("content"):
-                    for headers, block in warc_records(_unpacked(content.as_py())):
+                    for headers, block in warc_records(_opened(content.as_py())):
                         yield *map(headers.get, names), *split_http(block)
 
         return _batched(rows(), schema)
