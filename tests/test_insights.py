@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import ipaddress
+import itertools
 import os
 import shutil
 import uuid
@@ -251,3 +252,17 @@ def test_rule_evasions_of_odd_payloads(spark):
         got = evasions.rule_evasions(spark.createDataFrame(rows, schema), at_least).collect()
         assert {tuple(r) for r in got} == plain_evasions(records, at_least) and len(got) > 2
     assert evasions.rule_evasions(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_rule_evasions_of_pieces_that_many_payloads_share(spark, monkeypatch):
+    # Invented payloads, all much alike: every one has its rarest pieces in common with many others.
+    monkeypatch.setattr(evasions, "PIECE_ROWS", 8)
+    monkeypatch.setattr(evasions, "GROUP_ROWS", 1 << 10)
+    words = ["login", "coupon", "zip", "status", "id", "avatar"]
+    texts = [f"POST /cart/items HTTP/1.1 {a}={b}&{c}=1{'0' * (k % 3)}" for k, (a, b, c) in enumerate(itertools.product(words, repeat=3))]
+    rows = [(f"10.0.0.{k % 5}", t, k % 5 < 2, None, False) for k, t in enumerate(texts)]
+    schema = "ipaddress string, origin_payload string, rbd_xss boolean, rbd_sqli boolean, rbd_unknown boolean"
+    records = [dict(zip(("ipaddress", "origin_payload", *FLAGS), r)) for r in rows]
+    for at_least in (0.6, 0.8):
+        got = evasions.rule_evasions(spark.createDataFrame(rows, schema), at_least).collect()
+        assert {tuple(r) for r in got} == plain_evasions(records, at_least) and len(got) > 5
